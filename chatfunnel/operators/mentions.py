@@ -55,7 +55,8 @@ def distinct_texts(conversations: DataFrame) -> DataFrame:
     """Distinct real-content texts per tenant, with keys and trigram arrays."""
     return with_text_keys(conversations.select("tenant_id", "content").distinct()).select(
         *TEXT_KEYS, "content", F.lower("content").alias("lcontent"),
-        word_trigrams(F.col("content")).alias("grams"))
+        word_trigrams(F.col("content")).alias("grams")).withColumn(
+            "gram_set", F.array_distinct("grams"))
 
 
 def _pair_with_names(texts: DataFrame, names: DataFrame, cfg: FunnelConfig) -> DataFrame:
@@ -88,7 +89,7 @@ def text_matches(conversations: DataFrame, active: DataFrame,
         return (pairs.filter("substring")
                 .select(*TEXT_KEYS, "project_id", "substring",
                         F.lit(False).alias("fuzzy"), F.lit(None).cast("double").alias("score")))
-    shared = F.size(F.array_intersect(F.array_distinct("grams"), F.col("name_grams")))
+    shared = F.size(F.array_intersect(F.col("gram_set"), F.col("name_grams")))
     candidate = (F.col("n_grams") > 0) & (shared * F.lit(den) >= F.col("n_grams") * F.lit(num))
     kept = pairs.filter(F.col("substring") | candidate)
     run = best_run(F.col("name_grams"), F.col("grams"))

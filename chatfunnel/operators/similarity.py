@@ -14,12 +14,17 @@ candidate filter kept.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RUN_OVERLAP = T.StructType([T.StructField("shared", T.IntegerType()),
                             T.StructField("total", T.IntegerType())])
 
@@ -60,7 +65,7 @@ def best_run_overlap(name_grams: Sequence[str], text_grams: Sequence[str]) -> tu
 
 
 @F.pandas_udf(RUN_OVERLAP)
-def best_run(name_grams: pd.Series, text_grams: pd.Series) -> pd.DataFrame:
+def _best_run(name_grams: pd.Series, text_grams: pd.Series) -> pd.DataFrame:
     """Arrow-batched wrapper of :func:`best_run_overlap`."""
     shared, total = [], []
     for a, b in zip(name_grams, text_grams):
@@ -69,3 +74,9 @@ def best_run(name_grams: pd.Series, text_grams: pd.Series) -> pd.DataFrame:
         shared.append(i)
         total.append(u)
     return pd.DataFrame({"shared": shared, "total": total})
+
+
+# Declared non-deterministic only to pin its place in the plan: the optimizer
+# would otherwise merge the filters around it and run Python on every
+# text-name pair instead of the few that pass the native candidate filter.
+best_run = _best_run.asNondeterministic()
