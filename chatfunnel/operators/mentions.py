@@ -163,13 +163,100 @@ def same_month_mentions(messages: DataFrame, projects: DataFrame, tenant_id: int
             .join(bot_months, ["lead_id", "_month"], "left_semi").select(MESSAGE_COLUMNS))
 
 
+def mention_pair_rows(messages: DataFrame, projects: DataFrame,
+                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`mention_pairs` with the message's ``sent_at`` and the ``fuzzy`` flag."""
+    conv = distinct_messages(conversation_events(messages, None))
+    pairs = text_matches(conv, active_projects(projects, None), cfg)
+    return (with_text_keys(conv).join(pairs, TEXT_KEYS)
+            .select("message_id", "project_id", "tenant_id", "lead_id", "substring", "fuzzy",
+                    "score", "sent_at"))
+
+
 def mention_pairs(messages: DataFrame, projects: DataFrame,
                   cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every tenant's ``(message_id, project_id)`` mentions with match kind and score."""
+    return mention_pair_rows(messages, projects, cfg).select(
+        "message_id", "project_id", "tenant_id", "lead_id", "substring", "score")
+
+
+def project_demand_monthly(messages: DataFrame, projects: DataFrame, verdicts: DataFrame,
+                           cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per tenant, project and month of ``sent_at``: distinct clean leads that mentioned the
+    project and their distinct mentioning messages.
+
+    A month appears when it has any mention, so it may count 0 clean leads.
+    """
+    marked = verdicts.filter("is_blacklisted").select("lead_id").withColumn("_bl", F.lit(True))
+    pairs = (mention_pair_rows(messages, projects, cfg)
+             .filter(F.col("sent_at").isNotNull())
+             .select("tenant_id", "project_id", "lead_id", "message_id",
+                     month_of(F.col("sent_at")).alias("month"))
+             .join(marked, "lead_id", "left"))
+    clean = F.col("_bl").isNull()
+    return (pairs.groupBy("tenant_id", "project_id", "month")
+            .agg(F.count_distinct(F.when(clean, F.col("lead_id"))).alias("leads"),
+                 F.count_distinct(F.when(clean, F.col("message_id"))).alias("mentions"))
+            .select("tenant_id", "project_id", "month", F.col("leads").cast("bigint"),
+                    F.col("mentions").cast("bigint")))
+
+
+def top_projects(messages: DataFrame, projects: DataFrame, verdicts: DataFrame, k: int = 5,
+                 cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each tenant's ``k`` projects mentioned by the most distinct clean leads.
+
+    Ties go to the smaller project id. Ranking runs per tenant over one row per
+    mentioned project, so the window sorts catalogue-sized groups only.
+    """
+    from pyspark.sql import Window
+
+    marked = verdicts.filter("is_blacklisted").select("lead_id")
+    leads = (mention_pair_rows(messages, projects, cfg).select("tenant_id", "project_id",
+                                                               "lead_id")
+             .join(marked, "lead_id", "left_anti").distinct()
+             .groupBy("tenant_id", "project_id").agg(F.count("*").alias("leads")))
+    order = Window.partitionBy("tenant_id").orderBy(F.col("leads").desc(), "project_id")
+    ranked = leads.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    names = active_projects(projects, None).select("project_id", "name")
+    return ranked.join(names, "project_id").select(
+        "tenant_id", F.col("rank").cast("int"), "project_id", "name",
+        F.col("leads").cast("bigint"))
+
+
+def approx_fuzzy_mentions(messages: DataFrame, projects: DataFrame,
+                          cfg: FunnelConfig = DEFAULT_CONFIG, slack: int = 2) -> DataFrame:
+    """Messages of every tenant with a similarity match, found without leaving the JVM.
+
+    The exact search tries every run of the text's trigram sequence. Here each
+    run starts on a name trigram and is at most ``|A| / threshold + slack``
+    positions long: a run scoring at least the threshold has at most that many
+    distinct trigrams, so only runs padded by repeated trigrams are missed. Every
+    run tried is a real run, so no message is returned that the exact search
+    would reject; the loss is confined to texts that repeat trigrams inside the
+    matching stretch.
+    """
+    frac = cfg.threshold_fraction
+    num, den = frac.numerator, frac.denominator
     conv = distinct_messages(conversation_events(messages, None))
-    pairs = text_matches(conv, active_projects(projects, None), cfg)
-    return (with_text_keys(conv).join(pairs, TEXT_KEYS)
-            .select("message_id", "project_id", "tenant_id", "lead_id", "substring", "score"))
+    names = catalogue_names(active_projects(projects, None))
+    pairs = _pair_with_names(distinct_texts(conv), names, cfg)
+    shared = F.size(F.array_intersect(F.col("gram_set"), F.col("name_grams")))
+    candidate = (F.col("n_grams") > 0) & (shared * F.lit(den) >= F.col("n_grams") * F.lit(num))
+    a, b = F.col("name_grams"), F.col("grams")
+    cap = F.floor(F.col("n_grams") * F.lit(den) / F.lit(num)).cast("int") + F.lit(slack)
+
+    def scores_at(i):
+        span = F.least(cap, F.size(b) - i + F.lit(1))
+        return F.array_contains(a, F.element_at(b, i)) & F.exists(
+            F.sequence(F.lit(1), span),
+            lambda n: F.size(F.array_intersect(F.slice(b, i, n), a)) * F.lit(den)
+            >= F.size(F.array_union(F.slice(b, i, n), a)) * F.lit(num))
+
+    matched = (pairs.filter(candidate)
+               .filter(F.exists(F.sequence(F.lit(1), F.size(b)), scores_at))
+               .select(*TEXT_KEYS).distinct())
+    return (with_text_keys(conv).join(matched, TEXT_KEYS, "left_semi")
+            .select("message_id", "tenant_id"))
 
 
 def unmentioned_projects(messages: DataFrame, projects: DataFrame,

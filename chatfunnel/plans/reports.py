@@ -148,13 +148,15 @@ def origin_split_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFr
                      "left")
                .select("lead_id", F.when(F.col("_ad"), F.lit("ad")).otherwise(F.lit("other"))
                        .alias("segment")))
-    rows = funnel.assemble_flags(segment, flags, booked_leads(t.appointments, cfg),
+    rows = funnel.assemble_flags(segment, flags.join(segment, "lead_id"),
+                                 booked_leads(t.appointments, cfg),
                                  tenant_blacklist(t, cfg.tenant_id), ["segment"])
     counts = funnel.stage_counts(rows, ["segment"])
-    segments = t.spark.createDataFrame([("ad",), ("other",)], "segment string")
-    stages = segments.crossJoin(t.spark.createDataFrame(
-        [(o,) for o, _, _ in funnel.COHORT_STAGES], "sort_order int"))
-    return (stages.join(counts, ["segment", "sort_order"], "left")
+    # The twelve report cells, so a segment without leads still shows zeros.
+    cells = t.spark.createDataFrame(
+        [(seg, order) for seg in ("ad", "other") for order, _, _ in funnel.COHORT_STAGES],
+        "segment string, sort_order int")
+    return (cells.join(counts, ["segment", "sort_order"], "left")
             .select("segment", F.col("sort_order").cast("int"),
                     F.coalesce("clean", F.lit(0)).cast("bigint").alias("leads"),
                     F.coalesce("blacklisted", F.lit(0)).cast("bigint").alias("blacklisted")))
@@ -284,3 +286,17 @@ def ad_period_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame
 def all_tenant_period_funnels(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eight counts per tenant with an ad message, from that tenant's first ad message."""
     return _period_rows(*_period_flags(t, cfg, None))
+
+
+# Calendar events -------------------------------------------------------------------------
+
+def metric_events(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The tenant's labelled calendar events before exclusions, copies kept."""
+    classified = funnel.classify_messages(t.messages, t.projects, cfg.tenant_id, cfg)
+    month = F.trunc(F.to_date("sent_at"), "month")
+    bot_months = (classified.filter("is_bot").select("lead_id", month.alias("_m"))
+                  .filter(F.col("_m").isNotNull()).distinct())
+    same_month = (classified.filter("is_mention").withColumn("_m", month)
+                  .join(bot_months, ["lead_id", "_m"], "left_semi"))
+    return calendar.metric_events(classified, calendar.tenant_bookings(t.appointments, cfg),
+                                  same_month)
