@@ -417,3 +417,37 @@ def break_even_lead_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly lead volume at which the net after fee is zero."""
     t = _t(spark, base_dir)
     return economics.break_even_lead_volume(_projection(t), _rates(t), _sales(t), t.accounts)
+
+
+# Loading and merging -----------------------------------------------------------------------
+
+def ingest_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chat-log files loaded into a typed table, one row per message."""
+    from .sources import ingest
+    return ingest.ingest_messages_job(spark, base_dir)
+
+
+def ingest_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking files loaded into a typed table, one row per appointment."""
+    from .sources import ingest
+    return ingest.ingest_appointments_job(spark, base_dir)
+
+
+def ingest_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact files loaded into a typed table, phones kept as text."""
+    from .sources import ingest
+    return ingest.ingest_prospects_job(spark, base_dir)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+def stream_tenant_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed daily messages, leads and bot messages per tenant, late rows included."""
+    from .streaming import activity as stream
+    return stream.stream_tenant_daily_activity(spark, base_dir, CFG)
+
+
+def stream_new_ad_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streamed count of leads whose first ad message fell on each day."""
+    from .streaming import activity as stream
+    return stream.stream_new_ad_leads(spark, base_dir, CFG)
