@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from .config import DEFAULT_CONFIG as CFG
 from .operators import (activity, bookings, calendar, catalogue, economics, exclusions,
                         linking, mentions, messages as msg)
-from .plans import reports
+from .plans import incremental, reports
+from .session import run_folder
 from .sources.tables import Tables, load_tables
 
 
@@ -451,3 +452,15 @@ def stream_new_ad_leads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed count of leads whose first ad message fell on each day."""
     from .streaming import activity as stream
     return stream.stream_new_ad_leads(spark, base_dir, CFG)
+
+
+# Incremental calendar ----------------------------------------------------------------------
+
+def incremental_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tenant's calendar built batch by batch (one created_at day each) in a fresh folder.
+
+    The folder lies below the cluster's shared work folder; to resume a
+    stopped run, call :func:`chatfunnel.plans.incremental.run` with its folder.
+    """
+    root = run_folder(spark, "incremental-monthly-metrics")
+    return incremental.run(_t(spark, base_dir), root, CFG)

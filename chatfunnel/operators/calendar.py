@@ -58,18 +58,36 @@ def _period_flags(prefix: str, month: Column, flag: Column, recent: Column,
                    F.bool_or(flag).alias(f"{prefix}_lifetime")]
 
 
-def message_key_flags(classified: DataFrame, group: list[str],
-                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per ``group + lead_id``: period flags of metrics 1 to 4."""
+LEAD_MONTH_FLAGS = ["conv", "conv_r", "bot", "bot_r", "men", "men_r"]
+
+
+def lead_month_flags(classified: DataFrame, group: list[str],
+                     cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per ``group + lead_id + month``: which message metrics occur, in all and recently.
+
+    ``month`` is the first day of the ``sent_at`` month (null without a time).
+    Rows of disjoint message sets merge with :func:`merge_lead_months`.
+    """
     recent = F.col("sent_at") >= cutoff(cfg)
     month = month_of(F.col("sent_at"))
-    lead_months = classified.groupBy(*group, "lead_id", month.alias("month")).agg(
+    return classified.groupBy(*group, "lead_id", month.alias("month")).agg(
         F.bool_or("is_convo").alias("conv"),
         F.bool_or(F.col("is_convo") & recent).alias("conv_r"),
         F.bool_or("is_bot").alias("bot"),
         F.bool_or(F.col("is_bot") & recent).alias("bot_r"),
         F.bool_or("is_mention").alias("men"),
         F.bool_or(F.col("is_mention") & recent).alias("men_r"))
+
+
+def merge_lead_months(rows: DataFrame, group: list[str]) -> DataFrame:
+    """One row per ``group + lead_id + month`` from lead-month rows of several batches."""
+    return rows.groupBy(*group, "lead_id", "month").agg(
+        *[F.bool_or(c).alias(c) for c in LEAD_MONTH_FLAGS])
+
+
+def key_flags_from_lead_months(lead_months: DataFrame, group: list[str],
+                               cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per ``group + lead_id``: period flags of metrics 1 to 4 from merged lead-month rows."""
     has_month = F.col("month").isNotNull()
     lead_months = (lead_months
                    .withColumn("both", F.col("men") & F.col("bot") & has_month)
@@ -81,6 +99,12 @@ def message_key_flags(classified: DataFrame, group: list[str],
     return lead_months.groupBy(*group, "lead_id").agg(*aggs)
 
 
+def message_key_flags(classified: DataFrame, group: list[str],
+                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per ``group + lead_id``: period flags of metrics 1 to 4."""
+    return key_flags_from_lead_months(lead_month_flags(classified, group, cfg), group, cfg)
+
+
 def booking_key_flags(bookings: DataFrame, group: list[str], key: str,
                       cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per ``group + key`` of bot bookings (``appointment_id`` or ``lead_id``): period flags.
@@ -108,6 +132,20 @@ def _count_cells(flags: DataFrame, group: list[str], prefixes: dict[int, str],
     return wide.select(*group, rows)
 
 
+def calendar_rows(msg_flags: DataFrame, bookings_by_group: DataFrame, marked: DataFrame,
+                  group: list[str], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Calendar rows from per-lead message flags and bookings, minus ``marked`` leads."""
+    msg_flags = msg_flags.join(marked, "lead_id", "left_anti")
+    appt_flags = booking_key_flags(bookings_by_group, group, "appointment_id", cfg).join(
+        marked, "lead_id", "left_anti")
+    lead_appt_flags = booking_key_flags(bookings_by_group, group, "lead_id", cfg).join(
+        marked, "lead_id", "left_anti")
+    rows = (_count_cells(msg_flags, group, MESSAGE_METRICS, cfg)
+            .unionByName(_count_cells(appt_flags, group, {5: "bk"}, cfg))
+            .unionByName(_count_cells(lead_appt_flags, group, {6: "bk"}, cfg)))
+    return rows.filter(F.col("lifetime") > 0)
+
+
 def monthly_calendar(classified: DataFrame, bookings_by_group: DataFrame, blacklist: DataFrame,
                      group: list[str], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The calendar rows per group: metrics with at least one clean event.
@@ -117,15 +155,8 @@ def monthly_calendar(classified: DataFrame, bookings_by_group: DataFrame, blackl
     credited to each group; ``blacklist`` verdicts per lead.
     """
     marked = blacklist.filter("is_blacklisted").select("lead_id")
-    msg_flags = message_key_flags(classified, group, cfg).join(marked, "lead_id", "left_anti")
-    appt_flags = booking_key_flags(bookings_by_group, group, "appointment_id", cfg).join(
-        marked, "lead_id", "left_anti")
-    lead_appt_flags = booking_key_flags(bookings_by_group, group, "lead_id", cfg).join(
-        marked, "lead_id", "left_anti")
-    rows = (_count_cells(msg_flags, group, MESSAGE_METRICS, cfg)
-            .unionByName(_count_cells(appt_flags, group, {5: "bk"}, cfg))
-            .unionByName(_count_cells(lead_appt_flags, group, {6: "bk"}, cfg)))
-    return rows.filter(F.col("lifetime") > 0)
+    return calendar_rows(message_key_flags(classified, group, cfg), bookings_by_group, marked,
+                         group, cfg)
 
 
 def tenant_bookings(appointments: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
