@@ -9,13 +9,15 @@ different config to the underlying operators for another tenant.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG as CFG
 from .operators import (activity, bookings, calendar, catalogue, economics, exclusions,
                         linking, mentions, messages as msg)
-from .plans import incremental, reports
+from .plans import bundle, incremental, reports
 from .session import run_folder
 from .sources.tables import Tables, load_tables
 
@@ -464,3 +466,10 @@ def incremental_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame
     """
     root = run_folder(spark, "incremental-monthly-metrics")
     return incremental.run(_t(spark, base_dir), root, CFG)
+
+
+def report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the tenant's four reports as tables in a fresh folder; one row per table."""
+    root = run_folder(spark, "report-bundle")
+    return bundle.refresh_reports(_t(spark, base_dir), os.path.join(root, "reports"),
+                                  os.path.join(root, "work"), CFG)

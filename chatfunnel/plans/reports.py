@@ -36,11 +36,24 @@ def tenant_blacklist(t: Tables, tenant_id: int | None) -> DataFrame:
 
 # Monthly activity calendar ---------------------------------------------------------------
 
-def monthly_bot_metrics(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One tenant's activity calendar; bookings of any tenant's leads count."""
-    classified = funnel.classify_messages(t.messages, t.projects, cfg.tenant_id, cfg)
+def tenant_classified(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The tenant's lead messages with their content flags."""
+    return funnel.classify_messages(t.messages, t.projects, cfg.tenant_id, cfg)
+
+
+def monthly_bot_metrics(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG,
+                        classified: DataFrame | None = None,
+                        blacklist: DataFrame | None = None) -> DataFrame:
+    """One tenant's activity calendar; bookings of any tenant's leads count.
+
+    ``classified`` and ``blacklist`` may be passed in already computed (as
+    :func:`tenant_classified` and :func:`tenant_blacklist` give them) when
+    several reports share them.
+    """
+    classified = classified if classified is not None else tenant_classified(t, cfg)
+    blacklist = blacklist if blacklist is not None else tenant_blacklist(t, cfg.tenant_id)
     rows = calendar.monthly_calendar(classified, calendar.tenant_bookings(t.appointments, cfg),
-                                     tenant_blacklist(t, cfg.tenant_id), [], cfg)
+                                     blacklist, [], cfg)
     return rows.select("sort_order", "metric", *calendar.cell_names(cfg))
 
 
@@ -108,13 +121,15 @@ def approx_monthly_metrics(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG,
 
 # Ad-cohort funnel ------------------------------------------------------------------------
 
-def cohort_lead_flags(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def cohort_lead_flags(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG,
+                      classified: DataFrame | None = None,
+                      blacklist: DataFrame | None = None) -> DataFrame:
     """One row of funnel flags per ad-cohort lead (cohort of any tenant) for the tenant."""
-    classified = funnel.classify_messages(t.messages, t.projects, cfg.tenant_id, cfg)
+    classified = classified if classified is not None else tenant_classified(t, cfg)
+    blacklist = blacklist if blacklist is not None else tenant_blacklist(t, cfg.tenant_id)
     flags = funnel.lead_message_flags(classified, [])
     return funnel.assemble_flags(msg.ad_cohort(t.messages, cfg), flags,
-                                 booked_leads(t.appointments, cfg),
-                                 tenant_blacklist(t, cfg.tenant_id), [])
+                                 booked_leads(t.appointments, cfg), blacklist, [])
 
 
 def stage_counts(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -124,9 +139,12 @@ def stage_counts(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
                       *[F.col(c).cast("bigint") for c in ("raw", "blacklisted", "clean")])
 
 
-def ad_cohort_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def ad_cohort_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG,
+                     classified: DataFrame | None = None,
+                     blacklist: DataFrame | None = None) -> DataFrame:
     """Six stage rows of the tenant's all-time ad-cohort funnel."""
-    return funnel.cohort_funnel_rows(funnel.stage_counts(cohort_lead_flags(t, cfg), []), [])
+    flags = cohort_lead_flags(t, cfg, classified, blacklist)
+    return funnel.cohort_funnel_rows(funnel.stage_counts(flags, []), [])
 
 
 def all_tenant_cohort_funnels(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -180,7 +198,8 @@ def ad_observed_period(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFra
 
 # Period funnel ---------------------------------------------------------------------------
 
-def _period_flags(t: Tables, cfg: FunnelConfig, tenant_id: int | None):
+def _period_flags(t: Tables, cfg: FunnelConfig, tenant_id: int | None,
+                  classified: DataFrame | None = None, blacklist: DataFrame | None = None):
     """Windowed lead flags, windowed ad leads, windowed bookings and verdicts.
 
     For one tenant the window starts at the first ad message of any tenant (a
@@ -188,8 +207,10 @@ def _period_flags(t: Tables, cfg: FunnelConfig, tenant_id: int | None):
     first ad message, joined on ``tenant_id`` (one row per tenant).
     """
     group = [] if tenant_id is not None else ["tenant_id"]
-    classified = funnel.classify_messages(t.messages, t.projects, tenant_id, cfg).withColumn(
-        "event_at", event_time(F.col("sent_at"), F.col("created_at")))
+    if classified is None:
+        classified = funnel.classify_messages(t.messages, t.projects, tenant_id, cfg)
+    classified = classified.withColumn("event_at",
+                                       event_time(F.col("sent_at"), F.col("created_at")))
     bookings = bot_appointments(t.appointments, cfg)
     if tenant_id is not None:
         t0 = msg.window_start(t.messages, cfg).scalar()
@@ -211,7 +232,7 @@ def _period_flags(t: Tables, cfg: FunnelConfig, tenant_id: int | None):
     active = in_window.select(*group, "lead_id").distinct()
     flags = funnel.lead_message_flags(in_window, group)
     booked_leads_w = booked.select(*group, "lead_id").distinct().withColumn("_appt", F.lit(True))
-    blacklist = tenant_blacklist(t, tenant_id)
+    blacklist = blacklist if blacklist is not None else tenant_blacklist(t, tenant_id)
     rows = (active.join(flags, [*group, "lead_id"], "left")
             .join(booked_leads_w, [*group, "lead_id"], "left")
             .join(blacklist, "lead_id", "left"))
@@ -278,9 +299,11 @@ def _period_rows(group, lead_flags, ad_leads, booked, blacklist, starts) -> Data
         for (order, label), c in zip(funnel.PERIOD_METRICS, cols)])))
 
 
-def ad_period_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def ad_period_funnel(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG,
+                     classified: DataFrame | None = None,
+                     blacklist: DataFrame | None = None) -> DataFrame:
     """Eight counts of the tenant over the open window from the first ad message ever."""
-    return _period_rows(*_period_flags(t, cfg, cfg.tenant_id))
+    return _period_rows(*_period_flags(t, cfg, cfg.tenant_id, classified, blacklist))
 
 
 def all_tenant_period_funnels(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
