@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG as CFG
-from .operators import (activity, bookings, calendar, catalogue, economics, exclusions,
+from .operators import (activity, bookings, calendar, catalogue, economics, exclusions, forecast,
                         linking, mentions, messages as msg)
-from .plans import bundle, incremental, reports
+from .plans import bundle, incremental, models, reports
 from .session import run_folder
 from .sources.tables import Tables, load_tables
 
@@ -473,3 +473,22 @@ def report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "report-bundle")
     return bundle.refresh_reports(_t(spark, base_dir), os.path.join(root, "reports"),
                                   os.path.join(root, "work"), CFG)
+
+
+# Models and forecasts ----------------------------------------------------------------------
+
+def booking_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of odd-id leads from a booking model trained on even-id leads."""
+    t = _t(spark, base_dir)
+    return models.booking_propensity(t.messages, t.projects, t.prospects, t.appointments, CFG)
+
+
+def lead_rejection_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lead: review verdict, rejection score and review-queue flag."""
+    t = _t(spark, base_dir)
+    return models.lead_rejection_scores(t.messages, t.lead_reviews, t.prospects, t.projects, CFG)
+
+
+def lead_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each tenant's conversation leads forecast for the three months from as_of."""
+    return forecast.lead_volume_forecast(_t(spark, base_dir).messages, CFG)
