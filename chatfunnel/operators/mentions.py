@@ -227,13 +227,15 @@ def approx_fuzzy_mentions(messages: DataFrame, projects: DataFrame,
                           cfg: FunnelConfig = DEFAULT_CONFIG, slack: int = 2) -> DataFrame:
     """Messages of every tenant with a similarity match, found without leaving the JVM.
 
-    The exact search tries every run of the text's trigram sequence. Here each
-    run starts on a name trigram and is at most ``|A| / threshold + slack``
-    positions long: a run scoring at least the threshold has at most that many
-    distinct trigrams, so only runs padded by repeated trigrams are missed. Every
-    run tried is a real run, so no message is returned that the exact search
-    would reject; the loss is confined to texts that repeat trigrams inside the
-    matching stretch.
+    A best-scoring run of the text's trigram sequence starts and ends on a
+    trigram of the name: trimming any other trigram off an end never lowers the
+    score. So only runs between two name-trigram positions are tried, and only
+    those at most ``|A| / threshold + slack`` positions long: a run scoring at
+    least the threshold has at most that many distinct trigrams, so the only
+    matches missed are those whose stretch is padded by more than ``slack``
+    repeated trigrams. Every run tried is a real run, so no message is returned
+    that the exact search would reject. The texts first pass the set-overlap
+    bound, which every match meets.
     """
     frac = cfg.threshold_fraction
     num, den = frac.numerator, frac.denominator
@@ -244,17 +246,19 @@ def approx_fuzzy_mentions(messages: DataFrame, projects: DataFrame,
     candidate = (F.col("n_grams") > 0) & (shared * F.lit(den) >= F.col("n_grams") * F.lit(num))
     a, b = F.col("name_grams"), F.col("grams")
     cap = F.floor(F.col("n_grams") * F.lit(den) / F.lit(num)).cast("int") + F.lit(slack)
-
-    def scores_at(i):
-        span = F.least(cap, F.size(b) - i + F.lit(1))
-        return F.array_contains(a, F.element_at(b, i)) & F.exists(
-            F.sequence(F.lit(1), span),
-            lambda n: F.size(F.array_intersect(F.slice(b, i, n), a)) * F.lit(den)
-            >= F.size(F.array_union(F.slice(b, i, n), a)) * F.lit(num))
-
-    matched = (pairs.filter(candidate)
-               .filter(F.exists(F.sequence(F.lit(1), F.size(b)), scores_at))
-               .select(*TEXT_KEYS).distinct())
+    anchors = F.filter(F.sequence(F.lit(1), F.size(b)),
+                       lambda i: F.array_contains(a, F.element_at(b, i)))
+
+    def run_scores(run):
+        return (F.size(F.array_intersect(run, a)) * F.lit(den)
+                >= F.size(F.array_union(run, a)) * F.lit(num))
+
+    # The one-element array binds the anchor list to a lambda variable, so it is
+    # built once per pair rather than once per use.
+    hit = F.exists(F.array(anchors), lambda pos: F.exists(pos, lambda i: F.exists(
+        F.filter(pos, lambda j: (j >= i) & (j - i < cap)),
+        lambda j: run_scores(F.slice(b, i, j - i + 1)))))
+    matched = pairs.filter(candidate).filter(hit).select(*TEXT_KEYS).distinct()
     return (with_text_keys(conv).join(matched, TEXT_KEYS, "left_semi")
             .select("message_id", "tenant_id"))
 
