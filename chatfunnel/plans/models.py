@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..operators.bookings import booked_leads
 from ..operators.lead_features import FEATURES, lead_features
+from ..session import ensure_checkpoint_dir
 
 
 def _design(features: DataFrame) -> DataFrame:
@@ -31,6 +32,17 @@ def _design(features: DataFrame) -> DataFrame:
                            outputCol="features").transform(logged)
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """``rows`` checkpointed to the cluster's checkpoint folder.
+
+    Training and scoring both read the lead table; saving it once keeps the
+    mention search from running twice and cuts the lineage a lost executor
+    would have to replay.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _fit_score(train: DataFrame, score: DataFrame, reg: float) -> DataFrame:
     """Fit on ``train`` (``label`` 0/1) and return ``score`` with a ``score`` column in [0, 1]."""
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
@@ -53,6 +65,7 @@ def booking_propensity(messages: DataFrame, projects: DataFrame, prospects: Data
     rows = (_design(lead_features(messages, projects, prospects, cfg))
             .join(booked, "lead_id", "left")
             .withColumn("label", F.coalesce(F.col("_booked"), F.lit(0.0))))
+    rows = _saved(rows)
     even = F.col("lead_id") % 2 == 0
     scored = _fit_score(rows.filter(even), rows.filter(~even), reg)
     return scored.select("lead_id", F.col("score").cast("double"))
@@ -83,6 +96,7 @@ def lead_rejection_scores(messages: DataFrame, lead_reviews: DataFrame, prospect
     labels = review_labels(lead_reviews)
     rows = (_design(lead_features(messages, projects, prospects, cfg))
             .join(labels, "lead_id", "left"))
+    rows = _saved(rows)
     scored = _fit_score(rows.filter(F.col("label").isNotNull()), rows, reg)
     reviewed = F.col("label").isNotNull()
     return scored.select(
