@@ -29,18 +29,24 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def bucket(*words: Column) -> Column:
-    """The hash bucket of a word or a word pair, from 0."""
-    return F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
+def gram_buckets(hashes: Column) -> Column:
+    """The hash buckets, from 0, of all words and of all pairs of neighbouring words."""
+    low = lambda h: h.bitwiseAND(BUCKETS - 1).cast("int")
+    pairs = F.transform(hashes, lambda h, i: low(h.bitwiseXOR(F.shiftleft(F.get(hashes, i + 1), 1))))
+    return F.concat(F.transform(hashes, low), F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
+
+
+def word_hashes(words: Column) -> Column:
+    """A 64-bit hash of each word."""
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of trusted over expected occurrences. `trusted` holds the doc_ids of trusted documents."""
     chosen = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
               .withColumn("is_trusted", F.lit(1)))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select("is_trusted", words_of(F.col("text")).alias("words"))
-    pairs = F.transform("words", lambda w, i: bucket(w, F.get("words", i + 1)))
-    grams = F.concat(F.transform("words", lambda w: bucket(w)), F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0))))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    grams = _one(word_hashes(words_of(F.col("text"))), gram_buckets)
     rows = texts.select("is_trusted", F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.count("is_trusted").alias("t")).collect()
     share = sum(r["t"] for r in rows) / max(1, sum(r["n"] for r in rows))
     ratios = [0.0] * BUCKETS
@@ -49,26 +55,34 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return ratios
 
 
-def mean_ratio(words: Column, ratios: list[float]) -> Column:
-    """The mean log ratio of a document's words and neighbouring pairs; 0 without words."""
-    table = F.split(F.lit(",".join(f"{x:.3g}" for x in ratios)), ",").cast("array<float>")
-    score = F.aggregate(
-        F.transform(words, lambda w, i: F.get(table, bucket(w)) + F.when(i + 1 < F.size(words), F.get(table, bucket(w, F.get(words, i + 1)))).otherwise(0)),
-        F.lit(0.0), lambda total, x: total + x)
-    return F.when(F.size(words) > 0, score / (2 * F.size(words) - 1)).otherwise(0.0)
+def mean_ratio(hashes: Column, ratios: list[float]) -> Column:
+    """The mean log ratio of a document's words and word pairs; 0 without any."""
+    table = F.split(F.lit(",".join(f"{x:.3g}" for x in ratios)), ",").cast("array<double>")
+    total = F.aggregate(gram_buckets(hashes), F.lit(0.0), lambda n, x: n + F.get(table, x))
+    return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes) - 1)).otherwise(0.0)
+
 
+def repeated_words(hashes: Column) -> Column:
+    """How many words lie in three-word windows that the text holds more than once.
+
+    The low bits of a window's hash make room for its place, so that sorting
+    plain numbers brings equal windows together. At least 40 bits stay for a
+    text of 16 million words, and 54 for one of a thousand.
+    """
+    windows = F.slice(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))), 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    room = F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes)))).cast("long")
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in three-word windows that the text holds more than once."""
-    windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    def covered(placed: Column, room: Column) -> Column:
+        same = lambda x, k: x.bitwiseXOR(F.get(placed, k)).between(0, room - 1)
+        again = F.filter(placed, lambda x, k: F.coalesce(same(x, k + 1), F.lit(False)) | F.coalesce(same(x, k - 1), F.lit(False)))
+        places = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(room - 1)))
+        return _one(places, lambda at: F.aggregate(F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3)))), F.lit(0).cast("long"), lambda n, x: n + x))
 
-    def covered(sorted_windows: Column) -> Column:
-        same = lambda x, at: F.coalesce(x["h"] == F.get(sorted_windows, at)["h"], F.lit(False))
-        again = F.sort_array(F.transform(F.filter(sorted_windows, lambda x, k: same(x, k + 1) | same(x, k - 1)), lambda x: x["i"]))
-        return _one(again, lambda at: F.aggregate(F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3)))), F.lit(0), lambda n, x: n + x))
+    def counted(windows: Column) -> Column:
+        placed = lambda room: F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(-room).bitwiseOR(i)))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_one(room, lambda r: _one(placed(r), lambda x: covered(x, r))))
 
-    return _one(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(_one(placed, covered)))
+    return _one(windows, counted)
 
 
 def _one(value: Column, use) -> Column:
@@ -92,10 +106,10 @@ def judged(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08, min_wo
 
     def measures(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                        repeated_words(words).cast("long").alias("n_repeat_words"), mean_ratio(words, ratios).alias("score"))
+                        _one(word_hashes(words), lambda h: F.struct(repeated_words(h).cast("long").alias("repeated"), mean_ratio(h, ratios).alias("score"))).alias("hashed"))
 
     found = docs.withColumn("quality", _one(words_of(F.col("text")), measures))
-    n_words, repeated, score = (F.col(f"quality.{c}") for c in ("n_words", "n_repeat_words", "score"))
+    n_words, repeated, score = (F.col(f"quality.{c}") for c in ("n_words", "hashed.repeated", "hashed.score"))
     failed = (n_words < min_words) | (100 * repeated > max_repeated * n_words)
     return found.withColumn("quality", F.struct(
         n_words.alias("n_words"), F.col("quality.word_chars").alias("word_chars"),
