@@ -23,22 +23,31 @@ FEATURES = 1 << 18
 
 
 def text_features(text: Column) -> Column:
-    """A text's distinct words and signs, lower-cased, and marks for its shares of repeated words and capitals."""
+    """A text's distinct words and signs, lower-cased, its frequent stems, and marks for its shares of repeated words and capitals.
+
+    The first five letters stand for a stem, in any language; a stem is frequent
+    if three distinct words have it.
+    """
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|[^\s\p{L}\p{N}]+"), F.lit(0))
     repeated = F.size(F.array_distinct(words)) * 10 / F.greatest(F.size(words), F.lit(1))
     capitals = F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 / F.greatest(F.length(text), F.lit(1))
-    return F.concat(F.array_distinct(words), *[F.array(F.concat(F.lit(name), F.floor(x).cast("string"))) for name, x in (("distinct share ", repeated), ("capital share ", capitals))])
+    distinct = F.array_distinct(words)
+    stems = F.sort_array(F.transform(F.filter(distinct, lambda w: F.length(w) > 5), lambda w: F.substring(w, 1, 5)))
+    frequent = F.get(F.transform(F.array(stems), lambda x: F.array_distinct(F.filter(x, lambda w, i: w == F.get(x, i + 2)))), F.lit(0))
+    return F.concat(distinct, F.transform(frequent, lambda w: F.concat(w, F.lit("-"))), *[F.array(F.concat(F.lit(name), F.floor(x).cast("string"))) for name, x in (("distinct share ", repeated), ("capital share ", capitals))])
 
 
 def fitted_judge(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """The regression for P(good) from `labels(doc_id, good)`; none if the labels are all alike."""
+    """The regression for P(good) from `labels(doc_id, good)`, both kinds with equal weight; none if the labels are all alike."""
     chosen = (labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS))
     counts = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features")
     rows = counts.transform(docs.join(F.broadcast(chosen), "doc_id").select("label", text_features(F.coalesce("text", F.lit(""))).alias("words"))).select("label", "features").checkpoint()
-    if rows.select("label").distinct().count() < 2:
+    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(n) < 2:
         return None
-    regression = LogisticRegression(maxIter=40, regParam=0.002, standardization=False, aggregationDepth=2)
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, n[0.0]).otherwise(n[1.0]) * 2.0 / sum(n.values()))
+    regression = LogisticRegression(weightCol="weight", maxIter=40, regParam=0.0005, standardization=False, aggregationDepth=2)
     return PipelineModel([counts, regression.fit(rows)])
 
 
