@@ -211,5 +211,7 @@ def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    counts = [F.size(F.filter("private", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in (*PATTERN_KINDS, *LEARNT_KINDS[1:])]
-    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("private", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(counted, (*PATTERN_KINDS, *LEARNT_KINDS[1:])), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))

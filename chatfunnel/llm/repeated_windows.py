@@ -13,7 +13,6 @@ therefore costs one entry per chunk.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -109,7 +108,7 @@ def _judged(bucket: pa.Table) -> pa.Table:
     return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["chunk", "docs", "places"])
 
 
-def _merged(size: int):
+def merged_spans(size: int):
     """One chunk's flagged windows as maximal intervals per document."""
     def run(found: pa.Table) -> pa.Table:
         docs, places = (np.concatenate([hashing.unpack(x.as_py()) for x in found.column(c)]) for c in ("docs", "places"))
@@ -145,7 +144,7 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     return (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
             .mapInArrow(_entries(size, buckets), ENTRIES)
             .groupBy("bucket").applyInArrow(_judged, FOUND)
-            .groupBy("chunk").applyInArrow(_merged(size), SPANS)
+            .groupBy("chunk").applyInArrow(merged_spans(size), SPANS)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 

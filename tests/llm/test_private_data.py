@@ -65,3 +65,11 @@ def test_links_carry_labels():
 
 def test_empty_table(spark):
     assert private_data.with_private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    rows = [(1, "x.y@z.org and 10.0.0.1"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in private_data.private_data(spark, str(tmp_path)).collect()}
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].spans) == (1, 1, 0, "email:0:9,ip:14:22")
+    assert (got[2].n_email, got[2].spans) == (0, "")
