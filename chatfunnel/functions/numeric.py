@@ -10,12 +10,13 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 100,
                   digits: int = 1) -> Column:
     """``scale * numerator / denominator`` rounded half away from zero, as a double.
 
-    The division runs in decimals, so 23 of 80 gives 28.8 and not the 28.7 a
-    double would give. A zero or null denominator gives null.
+    Both are whole numbers from 0 on, and so is the division: no quotient is
+    rounded before the last step. A zero or null denominator gives null.
     """
-    num = numerator.cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
-    ratio = F.try_divide(num, denominator.cast("decimal(38,0)"))
-    return F.round(ratio, digits).cast("double")
+    whole = "decimal(38,0)"
+    twice = F.nullif(denominator.cast(whole), F.lit(0).cast(whole)) * 2
+    tenths = F.call_function("div", numerator.cast(whole) * (2 * scale * 10 ** digits) + denominator.cast(whole), twice)
+    return tenths.cast("double") / 10 ** digits
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:

@@ -67,18 +67,21 @@ def tenant_month_rates(messages: DataFrame, appointments: DataFrame, blocked: Da
     """Per tenant and month: clean conversation lead-months, those booked by the bot that
     month, and the booking rate.
 
-    ``blocked`` is the set of blacklisted lead ids, judged over every lead.
+    ``blocked`` is the set of blacklisted lead ids, judged over every lead. A
+    month in which only blacklisted leads wrote has 0 leads and a null rate.
     """
     lead_months = (messages.filter(F.col("lead_id").isNotNull() & F.col("sent_at").isNotNull()
                                    & has_content(F.col("content")))
                    .select("tenant_id", "lead_id", month_of(F.col("sent_at")).alias("month"))
-                   .distinct().join(blocked, "lead_id", "left_anti"))
+                   .distinct()
+                   .join(blocked.select("lead_id").distinct().withColumn("_blocked", F.lit(True)), "lead_id", "left"))
+    clean = F.col("_blocked").isNull()
     booked = (bot_appointments(appointments, cfg)
               .select("lead_id", month_of(F.col("created_at")).alias("month")).distinct()
               .withColumn("_booked", F.lit(True)))
     return (lead_months.join(booked, ["lead_id", "month"], "left")
             .groupBy("tenant_id", "month")
-            .agg(F.count("*").alias("leads"), F.count_if(F.col("_booked")).alias("booked"))
+            .agg(F.count_if(clean).alias("leads"), F.count_if(clean & F.col("_booked")).alias("booked"))
             .select("tenant_id", "month", F.col("leads").cast("bigint"),
                     F.col("booked").cast("bigint"),
                     safe_divide(F.col("booked").cast("double"), F.col("leads").cast("double"))

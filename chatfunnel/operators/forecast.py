@@ -5,7 +5,7 @@ a real-content message (the calendar's first metric, blacklisted leads
 included), for the complete months before the month of ``as_of``. Months
 inside a tenant's history with no conversation count as zero.
 
-Model: a least-squares line through the last ``fit_months`` months of each
+Model: a least-squares line through all complete months of each
 tenant's history (``regr_slope`` / ``regr_intercept``, plain aggregates, so
 every tenant is fitted in one grouped pass), extended ``horizon`` months past
 the last complete month and clipped at zero. A tenant with a single month of
@@ -18,7 +18,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions.text import has_content
@@ -49,7 +48,7 @@ def monthly_conversation_leads(messages: DataFrame, cfg: FunnelConfig = DEFAULT_
 
 
 def lead_volume_forecast(messages: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG,
-                         horizon: int = 3, fit_months: int = 6) -> DataFrame:
+                         horizon: int = 3) -> DataFrame:
     """Per tenant and each of the next ``horizon`` months: forecast conversation leads.
 
     Columns: ``tenant_id``, ``month`` (first day), ``forecast_leads`` (double,
@@ -62,10 +61,7 @@ def lead_volume_forecast(messages: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG
     history = monthly_conversation_leads(messages, cfg).withColumn(
         "x", (_month_index(F.col("month")) - _month_index(date_literal(first_open)))
         .cast("double"))
-    recent = Window.partitionBy("tenant_id").orderBy(F.col("month").desc())
-    fitted = (history.withColumn("_age", F.row_number().over(recent))
-              .filter(F.col("_age") <= fit_months)
-              .groupBy("tenant_id")
+    fitted = (history.groupBy("tenant_id")
               .agg(F.regr_slope(F.col("leads").cast("double"), "x").alias("slope"),
                    F.regr_intercept(F.col("leads").cast("double"), "x").alias("intercept"),
                    F.avg("leads").alias("mean"), F.count("*").alias("history_months")))

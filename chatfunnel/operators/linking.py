@@ -1,13 +1,8 @@
 """Group leads that are the same person: connected components over shared phones.
 
-Leads and normalised phone keys form a bipartite graph. Components are found
-by min-label propagation: every lead starts labelled with its own id; each
-round a phone takes the smallest label of its leads and each lead the smallest
-label of its phones, then every label jumps to its own label's label, which
-halves long chains. All steps are ``min`` aggregations, so a test number shared
-by a huge number of leads is combined map-side instead of gathered in one task.
-Each round's labels are checkpointed to the cluster's checkpoint folder so the
-lineage stays short and a lost executor costs one round.
+Every lead of a phone is linked to the phone's smallest lead, so a test number
+shared by a huge number of leads costs one link each and is combined before the
+shuffle. Links are followed however long the chains are.
 """
 
 from __future__ import annotations
@@ -16,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import phone_key
+from .components import component_labels
 
 
 def phone_edges(prospects: DataFrame) -> DataFrame:
@@ -25,30 +21,12 @@ def phone_edges(prospects: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def phone_linked_leads(prospects: DataFrame, max_rounds: int = 64) -> DataFrame:
+def phone_linked_leads(prospects: DataFrame) -> DataFrame:
     """``(lead_id, group_id, group_size)``: group_id is the smallest lead of the component."""
     edges = phone_edges(prospects).checkpoint()
-    labels = edges.select("lead_id").distinct().withColumn("label", F.col("lead_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "lead_id").groupBy("key")
-                     .agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_label, "key").groupBy("lead_id")
-                    .agg(F.min("key_label").alias("proposed")))
-        stepped = (labels.join(proposed, "lead_id", "left")
-                   .select("lead_id", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("lead_id").alias("label"),
-                                              F.col("label").alias("label_of_label")),
-                               "label", "left")
-                  .select("lead_id", F.least("label", F.coalesce("label_of_label", "label"))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "lead_id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"phone groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "lead_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
+    lowest = edges.groupBy("key").agg(F.min("lead_id").alias("b"))
+    labels = component_labels(edges.join(lowest, "key").select(F.col("lead_id").alias("a"), "b"))
+    groups = (edges.select("lead_id").distinct().join(labels.withColumnRenamed("node", "lead_id"), "lead_id", "left")
+              .select("lead_id", F.coalesce("component", "lead_id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group_id").select("lead_id", "group_id", F.col("group_size").cast("bigint"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions.numeric import rounded_ratio
-from ..functions.timecols import event_time, seconds_between, ts_literal
+from ..functions.timecols import event_time, ts_literal
 from ..operators import calendar, exclusions, funnel, messages as msg
 from ..operators.bookings import booked_leads, bot_appointments
 from ..sources.tables import Tables
@@ -186,14 +186,13 @@ def ad_observed_period(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFra
     """One row: distinct ad leads, days and hours since the first ad, leads per day."""
     ads = msg.timed_messages(msg.ad_messages(t.messages, cfg))
     agg = ads.agg(F.count_distinct("lead_id").alias("leads"), F.min("event_at").alias("first"))
-    s = seconds_between(F.col("first"), ts_literal(cfg.as_of))
-    day = F.lit(86400).cast("decimal(38,6)")
+    micros = F.timestamp_diff("MICROSECOND", F.col("first"), ts_literal(cfg.as_of))
+    hour, day = 3_600_000_000, 86_400_000_000
     return agg.select(
         F.lit("Observed Period").alias("metric"), F.col("leads").cast("bigint").alias("leads"),
-        F.floor(s / day).cast("int").alias("days"),
-        F.floor((s % day) / F.lit(3600)).cast("int").alias("hours"),
-        F.round(F.try_divide(F.col("leads").cast("decimal(38,6)") * day, s), 1)
-        .cast("double").alias("leads_per_day"))
+        F.call_function("div", micros - F.pmod(micros, F.lit(day)), F.lit(day)).cast("int").alias("days"),
+        F.call_function("div", F.pmod(micros, F.lit(day)), F.lit(hour)).cast("int").alias("hours"),
+        rounded_ratio(F.col("leads"), micros, scale=day).alias("leads_per_day"))
 
 
 # Period funnel ---------------------------------------------------------------------------
