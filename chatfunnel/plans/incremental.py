@@ -121,7 +121,7 @@ def run(t: Tables, root: str, cfg: FunnelConfig = DEFAULT_CONFIG,
 
     ``max_batches`` stops after that many batches of this call, as a planned
     stop would; calling again resumes at the next batch. Rerunning after the
-    last batch processes nothing and returns the same report.
+    last batch reads no new rows, but applies the exclusion rules as they are now.
 
     The reduced rows of up to ``read_ahead`` later batches are computed by
     concurrent Spark jobs while the current report is written; reports and
@@ -147,6 +147,15 @@ def run(t: Tables, root: str, cfg: FunnelConfig = DEFAULT_CONFIG,
         batch_rows(t, day, cfg).write.mode("overwrite").parquet(
             os.path.join(state_dir, f"batch={batch_key(day)}"))
 
+    def write_report() -> None:
+        # Only finished batches are read, never a folder another job is writing.
+        state = spark.read.option("basePath", state_dir).parquet(
+            *[os.path.join(state_dir, f"batch={k}") for k in done])
+        report_from_state(state, blocked, cfg).coalesce(1).write.mode(
+            "overwrite").parquet(report_dir)
+
+    if done and not todo:
+        write_report()  # rules may have changed since the last batch
     ahead = max(1, read_ahead)
     with ThreadPoolExecutor(max_workers=ahead) as pool:
         pending = [pool.submit(reduce_batch, day) for day in todo[:ahead]]
@@ -155,11 +164,7 @@ def run(t: Tables, root: str, cfg: FunnelConfig = DEFAULT_CONFIG,
             if len(pending) < len(todo):
                 pending.append(pool.submit(reduce_batch, todo[len(pending)]))
             done.append(batch_key(day))
-            # Only finished batches are read, never a folder another job is writing.
-            state = spark.read.option("basePath", state_dir).parquet(
-                *[os.path.join(state_dir, f"batch={k}") for k in done])
-            report_from_state(state, blocked, cfg).coalesce(1).write.mode(
-                "overwrite").parquet(report_dir)
+            write_report()
             spark.createDataFrame([(len(done), batch_key(day))],
                                   "batch_no INT, batch STRING").write.mode(
                 "append").parquet(progress_dir)

@@ -82,6 +82,12 @@ def test_stop_resume_and_late_rule(spark):
         # A run after the last batch changes nothing.
         assert _rows(incremental.run(t2, root)) == final
         assert len(incremental.finished_batches(spark, root)) == 5
+
+        # A rule that arrives after the last batch still counts.
+        last = os.path.join(scratch, "last")
+        _write_tables(spark, last, blocked=[100, 104])
+        t3 = load_tables(spark, last)
+        assert _rows(incremental.run(t3, root)) == _rows(reports.monthly_bot_metrics(t3)) != final
     finally:
         shutil.rmtree(scratch)
 
