@@ -1,18 +1,24 @@
 """Removal of byte passages that an earlier document already holds, by sorting suffixes.
 
-Every position of a text begins a suffix, of which the first `size` bytes count.
-Each chunk of documents sorts its own suffixes into runs and writes them
+To find equal strings of `size` bytes, not every suffix has to be sorted. Each
+string has an anchor: of its short grams, the one with the smallest hash. Equal
+strings have the same anchor at the same distance, so suffixes that begin at
+anchors are enough, each with the few bytes before it that its strings reach.
+
+Each chunk of documents sorts its anchored suffixes into runs and sends them
 front-coded: how many bytes a suffix shares with the one before, then the rest.
-The runs of one range of the alphabet meet in one task, where a loser tree
-merges them. The tree knows how much each waiting suffix shares with the last
-one that left, so known prefixes are never compared again, and equal suffixes
-show themselves without a comparison.
+The order is by the anchor's hash range first, as that splits evenly, then by
+bytes. The runs of one range meet in one task, where a loser tree merges them.
+The tree knows how much each waiting suffix shares with the last one that left,
+so known prefixes are never compared again. Shared prefixes on the right and
+shared contexts on the left then tell which whole strings are equal.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,83 +29,152 @@ from pyspark.sql import functions as F
 from chatfunnel.llm import hashing
 from chatfunnel.llm.repeated_windows import FOUND, SPANS, merged_spans
 
-#: Text bytes whose suffixes meet in one task, on average.
-RANGE_BYTES = 1 << 20
-#: Suffixes that are looked at, on average, to place one bound between ranges.
-SAMPLES = 64
-RUNS = "range int, chunk long, shared binary, rest binary, docs binary, places binary"
+#: Text bytes that one map task sorts at once.
+CHUNK_BYTES = 16 << 20
+#: Text bytes whose anchored suffixes meet in one task, on average.
+RANGE_BYTES = 8 << 20
+RUNS = "range int, chunk long, shared binary, ahead binary, behind binary, rest binary, before binary, docs binary, places binary"
+POSITION = np.uint64((1 << 32) - 1)
+
+
+class Suffixes(NamedTuple):
+    """Suffixes at anchors, one row each.
+
+    The strings of an anchor cover `behind` bytes before it and `ahead` bytes
+    from it on. `after` holds the latter, `before` the former from right to
+    left; both are filled up with zeros.
+    """
+
+    home: np.ndarray
+    after: np.ndarray
+    before: np.ndarray
+    ahead: np.ndarray
+    behind: np.ndarray
+    docs: np.ndarray
+    places: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Suffixes:
+        return Suffixes(*(x[rows] for x in self))
+
+
+def gram_size(size: int) -> int:
+    """Bytes of an anchor's gram, for strings of `size` bytes."""
+    return max(1, size // 3)
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` neighbours."""
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[:len(values) - (width - span)], values[width - span:])
+
+
+def as_strings(rows: np.ndarray) -> np.ndarray:
+    """Rows of bytes as values that numpy can sort."""
+    return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").reshape(-1)
 
 
-def suffixes(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first `size` bytes at every place where a text has as many, the text's doc_id, and the place."""
+def anchored(batch: pa.RecordBatch, size: int, ranges: int) -> Suffixes | None:
+    """The anchored suffixes of some texts, or None if no text has `size` bytes."""
     data, offsets = hashing.text_bytes(batch.column("text"))
     starts, rows = hashing.window_starts(offsets, size)
     if not len(starts):
-        return np.zeros((0, size), np.uint8), starts, starts
-    return np.lib.stride_tricks.sliding_window_view(data, size)[starts], batch.column("doc_id").to_numpy(zero_copy_only=False)[rows], starts - offsets[rows]
+        return None
+    gram = gram_size(size)
+    reach = size - gram
+    at = np.arange(len(data) - gram + 1)
+    hashes = hashing.run_hashes(hashing.BYTE_VALUES[data], at, at + gram)
+    anchors = (sliding_least(hashes & ~POSITION | at.astype(np.uint64), reach + 1)[starts] & POSITION).astype(np.int64)
+    opens = np.flatnonzero(np.diff(anchors, prepend=-1))
+    at, first, last = anchors[opens], starts[opens], starts[np.append(opens[1:], len(starts)) - 1]
+    ahead, behind = last + size - at, at - first
+    padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(size, np.uint8)])
+    after = np.lib.stride_tricks.sliding_window_view(padded, size)[at + reach] * (np.arange(size) < ahead[:, None])
+    before = np.lib.stride_tricks.sliding_window_view(padded, reach)[at][:, ::-1] * (np.arange(reach) < behind[:, None])
+    home = ((hashing.mix(hashes[at]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    owners = rows[opens]
+    return Suffixes(home, after, before, ahead, behind, batch.column("doc_id").to_numpy(zero_copy_only=False)[owners], at - offsets[owners])
 
 
-def heads(keys: np.ndarray) -> np.ndarray:
-    """The first eight bytes as numbers that sort alike."""
-    return np.ascontiguousarray(keys[:, :8]).view(">u8").reshape(-1).astype(np.uint64)
+def squeeze(data: bytes) -> bytes:
+    """Text bytes, compressed behind their length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def range_bounds(docs: DataFrame, size: int) -> np.ndarray:
-    """First bytes that split all suffixes into ranges of similar size. Only the split rests on a sample, never the result."""
-    total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
-    every = np.uint64(max(1, RANGE_BYTES // SAMPLES))
+def expand(packed: bytes) -> bytes:
+    """What `squeeze` was given."""
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def both_ends(docs: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[bytes, bytes]:
+    """The first and the last string found around each anchor; they overlap, so they cover all between."""
+    return hashing.pack(np.repeat(docs, 2)), hashing.pack(np.stack([places - high, places - low], 1).reshape(-1))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches, "text"):
-            found, _, places = suffixes(batch, size)
-            found = heads(found)
-            yield pa.RecordBatch.from_arrays([pa.array(found[hashing.mix(found + places.astype(np.uint64)) % every == 0].astype(">u8").view("S8"), pa.binary())], ["head"])
-    ranges = total // RANGE_BYTES + 1
-    rows = docs.select("doc_id", "text").mapInArrow(run, "head binary").agg(F.percentile_approx(F.conv(F.hex("head"), 16, 10).cast("decimal(20)").cast("double"), [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges).alias("cuts")).first()
-    return np.unique(np.array(rows["cuts"] or [], float))
 
+def shared_bytes(rows: np.ndarray) -> np.ndarray:
+    """How many bytes each row has in common with the one before."""
+    differ = rows[1:] != rows[:-1]
+    return np.append(0, np.where(differ.any(1), differ.argmax(1), rows.shape[1]))[:len(rows)]
+
+
+def sorted_runs(size: int, ranges: int):
+    """Map side: each chunk's anchored suffixes as sorted, front-coded runs, one for each range.
+
+    Of suffixes that agree in all that their strings reach, only those of the
+    first document travel; the others are known to repeat it.
+    """
+    def chunk_rows(chunk: int, parts: list[Suffixes]) -> pa.RecordBatch:
+        found = Suffixes(*map(np.concatenate, zip(*parts, strict=True)))
+        whole = as_strings(np.concatenate([found.after, found.before], 1))
+        found = found.take(np.lexsort((found.docs, found.behind, found.ahead, whole, found.home)))
+        fresh = np.ones(len(found.docs), bool)
+        fresh[1:] = np.any([(x[1:] != x[:-1]).reshape(len(x) - 1, -1).any(1) for x in found[:5]], 0)
+        later = found.docs > found.docs[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+        known, found = found.take(later), found.take(~later)
+        rows = [(chunk % ranges, chunk, *[b""] * 5, *both_ends(known.docs, known.places, size - known.ahead, known.behind))]
+        for part in np.split(np.arange(len(found.docs)), np.flatnonzero(np.diff(found.home)) + 1):
+            run = found.take(part)
+            shared, column = shared_bytes(run.after), np.arange(size)
+            rest = run.after[(column >= shared[:, None]) & (column < run.ahead[:, None])]
+            before = run.before[np.arange(run.before.shape[1]) < run.behind[:, None]]
+            rows.append((int(run.home[0]), chunk, *map(hashing.pack, (shared, run.ahead, run.behind)), squeeze(rest.tobytes()), squeeze(before.tobytes()), hashing.pack(run.docs), hashing.pack(run.places)))
+        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 7)
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], [x.split()[0] for x in RUNS.split(", ")])
 
-def sorted_runs(size: int, bounds: np.ndarray):
-    """Map side: each slice's suffixes as sorted, front-coded runs, one for each range."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
+        chunk, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in hashing.slices(batches, "text"):
-            keys, docs, places = suffixes(batch, size)
-            if not len(keys):
+            found = anchored(batch, size, ranges)
+            if found is None:
                 continue
-            order = np.lexsort((docs, np.ascontiguousarray(keys).view(f"S{size}").reshape(-1)))
-            keys, docs, places = keys[order], docs[order], places[order]
-            differ = keys[1:] != keys[:-1]
-            shared = np.append(0, np.where(differ.any(1), differ.argmax(1), size)).astype(np.uint8)
-            group = np.cumsum(shared < size) - 1
-            later = docs > docs[np.flatnonzero(shared < size)][group]
-            rows = [(chunk % (len(bounds) + 1), chunk, b"", b"", hashing.pack(docs[later]), hashing.pack(places[later]))]
-            keys, docs, places, shared = keys[~later], docs[~later], places[~later], shared[~later]
-            home = np.searchsorted(bounds, heads(keys).astype(float), "right")
-            for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(home)) + 1):
-                shared[part[0]] = 0
-                rest = keys[part][np.arange(size) >= shared[part][:, None]]
-                rows.append((int(home[part[0]]), chunk, shared[part].tobytes(), rest.tobytes(), hashing.pack(docs[part]), hashing.pack(places[part])))
-            kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["range", "chunk", "shared", "rest", "docs", "places"])
-            chunk += 1
+            parts.append(found)
+            held += len(found.docs) * gram_size(size)  # near the bytes of text, and more where anchors crowd
+            if held >= CHUNK_BYTES:
+                yield chunk_rows(chunk, parts)
+                chunk, parts, held = chunk + 1, [], 0
+        if parts:
+            yield chunk_rows(chunk, parts)
     return run
 
 
-def merge_groups(runs: list[tuple[bytes, bytes]], size: int) -> list[list[int]]:
-    """Merge front-coded runs; for every suffix of each run, the number of its group of equal ones."""
+def merge_runs(runs: list[tuple[bytes, bytes, bytes]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge front-coded runs (shared, ahead, rest): the run of each suffix in order, and what it shares with the one before."""
     width = 1 << (len(runs) - 1).bit_length()
     keys, known, places, at = [b""] * width, [-1] * width, [0] * width, [0] * width
-    groups: list[list[int]] = [[] for _ in runs]
+    order: list[int] = []
+    common: list[int] = []
 
     def advance(run: int) -> None:
         """The run's next suffix; what it shares with the one before, which has just left, is known."""
-        shared, rest = runs[run]
+        shared, ahead, rest = runs[run]
         if places[run] == len(shared):
             known[run] = -1
             return
         same = shared[places[run]]
-        keys[run] = keys[run][:same] + rest[at[run]:(end := at[run] + size - same)]
+        end = at[run] + max(0, ahead[places[run]] - same)
+        keys[run] = (keys[run][:same] + rest[at[run]:end]).ljust(size, b"\0")
         known[run], at[run] = same, end
         places[run] += 1
 
@@ -110,6 +185,8 @@ def merge_groups(runs: list[tuple[bytes, bytes]], size: int) -> list[list[int]]:
         i, x, y = known[a], keys[a], keys[b]
         if i < 0:
             return a, b
+        if x == y:
+            i = size
         while i < size and x[i] == y[i]:
             i += 1
         winner, loser = (a, b) if i == size or x[i] < y[i] else (b, a)
@@ -121,34 +198,69 @@ def merge_groups(runs: list[tuple[bytes, bytes]], size: int) -> list[list[int]]:
     winners, losers = [*[0] * width, *range(width)], [0] * width
     for node in range(width - 1, 0, -1):
         winners[node], losers[node] = beaten(winners[2 * node], winners[2 * node + 1])
-    best, group = winners[1], -1
+    best = winners[1]
     while known[best] >= 0:
-        group += group < 0 or known[best] < size
-        groups[best].append(group)
+        order.append(best)
+        common.append(known[best])
         advance(best)
         node = (best + width) >> 1
         while node:
             best, losers[node] = beaten(best, losers[node])
             node >>= 1
-    return groups
+    return np.array(order), np.array(common)
+
+
+def repeats(common: np.ndarray, before: np.ndarray, ahead: np.ndarray, behind: np.ndarray, docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted suffixes: the least and the greatest distance before the anchor at which a string begins that a smaller document id has too.
+
+    Where there is none, the least exceeds the greatest.
+    """
+    low, high = np.full(len(docs), size), np.full(len(docs), -1)
+    begins = np.flatnonzero(common < gram_size(size))
+    spread = np.maximum.reduceat(docs, begins) > np.minimum.reduceat(docs, begins)
+    rows = np.flatnonzero(np.repeat(spread, np.diff(begins, append=len(docs))))  # anchors of several documents
+    if not len(rows):
+        return low, high
+    by_left = np.argsort(as_strings(before[rows]), kind="stable")
+    left_common = shared_bytes(before[rows][by_left])
+    left = np.empty(len(rows), np.int64)
+    for back in range(before.shape[1] + 1):
+        left[by_left] = np.cumsum(left_common < back)
+        use = np.flatnonzero((size - ahead[rows] <= back) & (back <= behind[rows]))
+        if not len(use):
+            continue
+        string = np.cumsum(common < size - back)[rows[use]] * (len(rows) + 1) + left[use]
+        order = np.argsort(string, kind="stable")
+        heads = np.flatnonzero(np.diff(string[order], prepend=-1))
+        mine = docs[rows[use[order]]]
+        later = mine > np.repeat(np.minimum.reduceat(mine, heads), np.diff(heads, append=len(order)))
+        hit = rows[use[order[later]]]
+        low[hit], high[hit] = np.minimum(low[hit], back), back
+    return low, high
 
 
 def _judged(size: int):
-    """Reduce side: the suffixes of one range that a smaller document id has too."""
+    """Reduce side: the strings of one range that a smaller document id has too."""
+    reach = size - gram_size(size)
+
     def run(held: pa.Table) -> pa.Table:
         rows = held.to_pylist()
         done = [(r["chunk"], r["docs"], r["places"]) for r in rows if not r["shared"]]
         rows = [r for r in rows if r["shared"]]
-        if len(rows) > 1:
-            groups = [np.array(x) for x in merge_groups([(r["shared"], r["rest"]) for r in rows], size)]
-            docs = [hashing.unpack(r["docs"]) for r in rows]
-            least = np.full(max(x[-1] for x in groups) + 1, np.iinfo(np.int64).max)
-            for group, own in zip(groups, docs, strict=True):
-                np.minimum.at(least, group, own)
-            for row, group, own in zip(rows, groups, docs, strict=True):
-                later = own > least[group]
-                if later.any():
-                    done.append((row["chunk"], hashing.pack(own[later]), hashing.pack(hashing.unpack(row["places"])[later])))
+        if rows:
+            shared, ahead, behind, docs, places = ([hashing.unpack(r[c]) for r in rows] for c in ("shared", "ahead", "behind", "docs", "places"))
+            order, common = merge_runs([(s.astype(np.uint8).tobytes(), a.astype(np.uint8).tobytes(), expand(r["rest"])) for s, a, r in zip(shared, ahead, rows, strict=True)], size)
+            owners = np.argsort(order, kind="stable")  # the rank of each suffix, run by run
+            ranked = np.argsort(owners)
+            ahead, behind, docs, places = map(np.concatenate, (ahead, behind, docs, places))
+            before = np.zeros((len(docs), reach), np.uint8)
+            before[np.arange(reach) < behind[:, None]] = np.frombuffer(b"".join(expand(r["before"]) for r in rows), np.uint8)
+            low, high = (x[owners] for x in repeats(common, before[ranked], ahead[ranked], behind[ranked], docs[ranked], size))
+            ends = np.cumsum([len(x) for x in shared])
+            for row, start, end in zip(rows, [0, *ends], ends, strict=False):
+                hit = start + np.flatnonzero(high[start:end] >= 0)
+                if len(hit):
+                    done.append((row["chunk"], *both_ends(docs[hit], places[hit], low[hit], high[hit])))
         columns = list(zip(*done, strict=True)) or [[], [], []]
         return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["chunk", "docs", "places"])
     return run
@@ -157,13 +269,14 @@ def _judged(size: int):
 def repeated_bytes(docs: DataFrame, size: int = 50) -> DataFrame:
     """The byte intervals of each document that an earlier document repeats: doc_id, spans(start, end).
 
-    A byte is in an interval if `size` bytes that cover it also begin in a
-    document with a smaller doc_id. Null and shorter texts have none; rows
+    A byte is in an interval if `size` bytes (2 to 255) that cover it also begin
+    in a document with a smaller doc_id. Null and shorter texts have none; rows
     without a doc_id take no part; rows that share one are one document and get
     the union of their intervals.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return (docs.mapInArrow(sorted_runs(size, range_bounds(docs, size)), RUNS)
+    ranges = (docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0) // RANGE_BYTES + 1
+    return (docs.mapInArrow(sorted_runs(size, ranges), RUNS)
             .groupBy("range").applyInArrow(_judged(size), FOUND)
             .groupBy("chunk").applyInArrow(merged_spans(size), SPANS)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
