@@ -4,6 +4,8 @@ To find equal strings of `size` bytes, not every suffix has to be sorted. Each
 string has an anchor: of its short grams, the one with the smallest hash. Equal
 strings have the same anchor at the same distance, so suffixes that begin at
 anchors are enough, each with the few bytes before it that its strings reach.
+And of these only those whose gram several documents hold, which a first, small
+exchange of gram hashes tells.
 
 Each chunk of documents sorts its anchored suffixes into runs and sends them
 front-coded: how many bytes a suffix shares with the one before, then the rest.
@@ -33,6 +35,7 @@ from chatfunnel.llm.repeated_windows import FOUND, SPANS, merged_spans
 CHUNK_BYTES = 16 << 20
 #: Text bytes whose anchored suffixes meet in one task, on average.
 RANGE_BYTES = 8 << 20
+GRAMS = "range int, chunk long, prints binary, docs binary, places binary"
 RUNS = "range int, chunk long, shared binary, ahead binary, behind binary, rest binary, before binary, docs binary, places binary"
 POSITION = np.uint64((1 << 32) - 1)
 
@@ -76,26 +79,136 @@ def as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").reshape(-1)
 
 
-def anchored(batch: pa.RecordBatch, size: int, ranges: int) -> Suffixes | None:
-    """The anchored suffixes of some texts, or None if no text has `size` bytes."""
+class Anchors(NamedTuple):
+    """The anchors of some texts: gram hash, byte position, reach of the strings, document and place in its text."""
+
+    hashes: np.ndarray
+    at: np.ndarray
+    ahead: np.ndarray
+    behind: np.ndarray
+    docs: np.ndarray
+    places: np.ndarray
+
+    def home(self, ranges: int) -> np.ndarray:
+        """The range of hashes that each gram belongs to."""
+        return ((hashing.mix(self.hashes) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+
+
+def find_anchors(batch: pa.RecordBatch, size: int) -> Anchors:
+    """The anchors of all strings of `size` bytes in some texts."""
     data, offsets = hashing.text_bytes(batch.column("text"))
     starts, rows = hashing.window_starts(offsets, size)
     if not len(starts):
-        return None
+        return Anchors(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 5)
     gram = gram_size(size)
-    reach = size - gram
     at = np.arange(len(data) - gram + 1)
     hashes = hashing.run_hashes(hashing.BYTE_VALUES[data], at, at + gram)
-    anchors = (sliding_least(hashes & ~POSITION | at.astype(np.uint64), reach + 1)[starts] & POSITION).astype(np.int64)
+    anchors = (sliding_least(hashes & ~POSITION | at.astype(np.uint64), size - gram + 1)[starts] & POSITION).astype(np.int64)
     opens = np.flatnonzero(np.diff(anchors, prepend=-1))
     at, first, last = anchors[opens], starts[opens], starts[np.append(opens[1:], len(starts)) - 1]
-    ahead, behind = last + size - at, at - first
-    padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(size, np.uint8)])
-    after = np.lib.stride_tricks.sliding_window_view(padded, size)[at + reach] * (np.arange(size) < ahead[:, None])
-    before = np.lib.stride_tricks.sliding_window_view(padded, reach)[at][:, ::-1] * (np.arange(reach) < behind[:, None])
-    home = ((hashing.mix(hashes[at]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
     owners = rows[opens]
-    return Suffixes(home, after, before, ahead, behind, batch.column("doc_id").to_numpy(zero_copy_only=False)[owners], at - offsets[owners])
+    return Anchors(hashes[at], at, last + size - at, at - first, batch.column("doc_id").to_numpy(zero_copy_only=False)[owners], at - offsets[owners])
+
+
+def anchored(data: np.ndarray, found: Anchors, size: int, ranges: int) -> Suffixes:
+    """The suffixes of `data` that begin at the anchors."""
+    reach = size - gram_size(size)
+    padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(size, np.uint8)])
+    after = np.lib.stride_tricks.sliding_window_view(padded, size)[found.at + reach] * (np.arange(size) < found.ahead[:, None])
+    before = np.lib.stride_tricks.sliding_window_view(padded, reach)[found.at][:, ::-1] * (np.arange(reach) < found.behind[:, None])
+    return Suffixes(found.home(ranges), after, before, *found[2:])
+
+
+def record_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of a range, a chunk and packed columns."""
+    names = [x.split()[0] for x in schema.split(", ")]
+    kinds = (pa.int32(), pa.int64(), *[pa.binary()] * (len(names) - 2))
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+
+def found_table(rows: list[tuple[int, bytes, bytes]]) -> pa.Table:
+    """Rows of a chunk and packed documents and places."""
+    columns = list(zip(*rows, strict=True)) or [[], [], []]
+    return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["chunk", "docs", "places"])
+
+
+def in_order(docs: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes]:
+    """Documents and places, sorted and packed."""
+    order = np.lexsort((places, docs))
+    return hashing.pack(docs[order]), hashing.pack(places[order])
+
+
+def held_by_several(prints: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by print and document; in it, which prints several documents hold, and which rows are the first or last of a print."""
+    order = np.lexsort((docs, prints))
+    heads = np.flatnonzero(np.diff(prints[order], prepend=prints[order[:1]] + prints.dtype.type(1)))
+    tails = np.append(heads[1:], len(order)) - 1
+    edge = np.zeros(len(order), bool)
+    edge[heads] = edge[tails] = True
+    return order, np.repeat(docs[order[heads]] < docs[order[tails]], tails - heads + 1), edge
+
+
+def gram_runs(size: int, ranges: int):
+    """Map side: the hashes of each chunk's anchor grams.
+
+    Of a gram that several documents of the chunk hold, only the first and the last travel.
+    """
+    def chunk_rows(chunk: int, parts: list[Anchors]) -> pa.RecordBatch:
+        found = Anchors(*map(np.concatenate, zip(*parts, strict=True)))
+        order, several, edge = held_by_several(found.hashes, found.docs)
+        known, sent = order[several], order[~several | edge]
+        home, prints = found.home(ranges)[sent], found.hashes[sent].astype(np.uint32)
+        order = np.lexsort((prints, home))
+        home, prints, sent = home[order], prints[order], sent[order]
+        rows = [(chunk % ranges, chunk, b"", *in_order(found.docs[known], found.places[known]))]
+        for part in np.split(np.arange(len(sent)), np.flatnonzero(np.diff(home)) + 1):
+            rows.append((int(home[part[0]]), chunk, *map(hashing.pack, (prints[part], found.docs[sent[part]], found.places[sent[part]]))))
+        return record_batch(rows, GRAMS)
+    return in_chunks(lambda batch: find_anchors(batch, size), chunk_rows, size)
+
+
+def in_chunks(find, chunk_rows, size: int):
+    """Run `find` on slices of documents, and `chunk_rows` on its results for about CHUNK_BYTES of text."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, parts, held = TaskContext.get().partitionId() << 32, [], 0
+        for batch in hashing.slices(batches, "text"):
+            found = find(batch.filter(batch.column("doc_id").is_valid()))
+            if not len(found.docs):
+                continue
+            parts.append(found)
+            held += len(found.docs) * gram_size(size)  # near the bytes of text, and more where anchors crowd
+            if held >= CHUNK_BYTES:
+                yield chunk_rows(chunk, parts)
+                chunk, parts, held = chunk + 1, [], 0
+        if parts:
+            yield chunk_rows(chunk, parts)
+    return run
+
+
+def _shared_grams(held: pa.Table) -> pa.Table:
+    """Reduce side: the anchors of one range whose gram several documents hold."""
+    rows = held.to_pylist()
+    done = [(r["chunk"], r["docs"], r["places"]) for r in rows if not r["prints"]]
+    rows = [r for r in rows if r["prints"]]
+    if rows:
+        prints, docs, places = ([hashing.unpack(r[c]) for r in rows] for c in ("prints", "docs", "places"))
+        owners = np.repeat(np.arange(len(rows)), [len(x) for x in docs])
+        prints, docs, places = map(np.concatenate, (prints, docs, places))
+        order, several, _ = held_by_several(prints, docs)
+        hits = np.sort(order[several])
+        for part in np.split(hits, np.flatnonzero(np.diff(owners[hits])) + 1):
+            if len(part):
+                done.append((rows[owners[part[0]]]["chunk"], *in_order(docs[part], places[part])))
+    return found_table(done)
+
+
+def _by_document(found: pa.Table) -> pa.Table:
+    """One chunk's anchors as packed places of each document."""
+    docs, places = (np.concatenate([hashing.unpack(x.as_py()) for x in found.column(c)]) for c in ("docs", "places"))
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    heads = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    return pa.table([pa.array(docs[heads], pa.int64()), pa.array([hashing.pack(x) for x in np.split(places, heads[1:])] if len(docs) else [], pa.binary())], ["doc_id", "anchors"])
 
 
 def squeeze(data: bytes) -> bytes:
@@ -140,23 +253,17 @@ def sorted_runs(size: int, ranges: int):
             rest = run.after[(column >= shared[:, None]) & (column < run.ahead[:, None])]
             before = run.before[np.arange(run.before.shape[1]) < run.behind[:, None]]
             rows.append((int(run.home[0]), chunk, *map(hashing.pack, (shared, run.ahead, run.behind)), squeeze(rest.tobytes()), squeeze(before.tobytes()), hashing.pack(run.docs), hashing.pack(run.places)))
-        kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 7)
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], [x.split()[0] for x in RUNS.split(", ")])
+        return record_batch(rows, RUNS)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, parts, held = TaskContext.get().partitionId() << 32, [], 0
-        for batch in hashing.slices(batches, "text"):
-            found = anchored(batch, size, ranges)
-            if found is None:
-                continue
-            parts.append(found)
-            held += len(found.docs) * gram_size(size)  # near the bytes of text, and more where anchors crowd
-            if held >= CHUNK_BYTES:
-                yield chunk_rows(chunk, parts)
-                chunk, parts, held = chunk + 1, [], 0
-        if parts:
-            yield chunk_rows(chunk, parts)
-    return run
+    def find(batch: pa.RecordBatch) -> Suffixes:
+        batch = batch.filter(batch.column("anchors").is_valid())
+        found, (data, offsets) = find_anchors(batch, size), hashing.text_bytes(batch.column("text"))
+        shared = np.zeros(len(data), bool)
+        for start, end, packed in zip(offsets, offsets[1:], batch.column("anchors").to_pylist(), strict=False):
+            for places in map(hashing.unpack, packed):
+                shared[start + places[places < end - start]] = True
+        return anchored(data, Anchors(*(x[shared[found.at]] for x in found)), size, ranges)
+    return in_chunks(find, chunk_rows, size)
 
 
 def merge_runs(runs: list[tuple[bytes, bytes, bytes]], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -261,8 +368,7 @@ def _judged(size: int):
                 hit = start + np.flatnonzero(high[start:end] >= 0)
                 if len(hit):
                     done.append((row["chunk"], *both_ends(docs[hit], places[hit], low[hit], high[hit])))
-        columns = list(zip(*done, strict=True)) or [[], [], []]
-        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["chunk", "docs", "places"])
+        return found_table(done)
     return run
 
 
@@ -274,9 +380,14 @@ def repeated_bytes(docs: DataFrame, size: int = 50) -> DataFrame:
     without a doc_id take no part; rows that share one are one document and get
     the union of their intervals.
     """
-    docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     ranges = (docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0) // RANGE_BYTES + 1
-    return (docs.mapInArrow(sorted_runs(size, ranges), RUNS)
+    anchors = (docs.mapInArrow(gram_runs(size, ranges), GRAMS)
+               .groupBy("range").applyInArrow(_shared_grams, FOUND)
+               .groupBy("chunk").applyInArrow(_by_document, "doc_id long, anchors binary")
+               .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
+    # A left join, like the one that removes the passages, so that both read one exchange of the texts.
+    return (docs.join(anchors, "doc_id", "left").mapInArrow(sorted_runs(size, ranges), RUNS)
             .groupBy("range").applyInArrow(_judged(size), FOUND)
             .groupBy("chunk").applyInArrow(merged_spans(size), SPANS)
             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
