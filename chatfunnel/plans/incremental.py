@@ -9,42 +9,45 @@ old message text:
   map-side combined, so a hot lead costs one row per month and task);
 * bot bookings are kept as ``(appointment_id, lead_id, created_at)``.
 
-After each batch the report is rebuilt from the merged state of every finished
-batch and written. The blacklist is applied at report time from the rule
-tables as they are then, so a rule reaches months and batches already
-processed.
+A lead or booking counts in a cell of the calendar from the first batch on in
+which it qualifies. One pass over the stored rows finds these first batches,
+and running sums of their counts give the report after every batch. The
+blacklist is applied in that pass, from the rule tables as they are then, so a
+rule reaches months and batches already processed.
 
 Layout below ``root`` (a folder on storage the whole cluster shares):
 
 ``state/batch=<key>/``
     the reduced rows of one batch, overwritten if the batch is run again;
-``progress/``
-    one row per finished batch, appended only after its state and report
-    were written, so a restart resumes at the first unfinished batch and
-    no batch is counted twice or skipped;
 ``blocked/``
     lead ids blacklisted by some rule, rewritten at every start;
-``report/``
-    the calendar after the last finished batch.
+``calendars/``
+    the calendar after each batch under the current rules, rewritten at every start;
+``progress/``
+    the calendar as published after each finished batch, one small append per
+    batch in day order. A restart resumes at the first batch missing here, so
+    no batch is counted twice or skipped.
 """
 
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
-from ..functions.timecols import ts_literal
+from ..functions.timecols import month_of, ts_literal
 from ..operators import calendar, exclusions, funnel
 from ..sources.tables import Tables
 
 # Name of the last batch, holding the rows with no created_at.
 UNDATED = "undated"
+STATE = ("kind STRING, lead_id BIGINT, month DATE, conv BOOLEAN, conv_r BOOLEAN, bot BOOLEAN, "
+         "bot_r BOOLEAN, men BOOLEAN, men_r BOOLEAN, appointment_id BIGINT, "
+         "created_at TIMESTAMP_NTZ, batch STRING")
 
 
 def batch_key(day: date | None) -> str:
@@ -68,36 +71,77 @@ def batch_days(messages: DataFrame, appointments: DataFrame) -> list[date | None
     return ordered
 
 
-def _in_batch(day: date | None):
+def _in_batches(days: list[date | None]) -> Column:
+    """Whether ``created_at`` lies between the first and the last of the days, or is null if they hold None."""
     ts = F.col("created_at")
-    if day is None:
-        return ts.isNull()
-    start = datetime(day.year, day.month, day.day)
-    # A range on the raw column reaches the Parquet scan as pushed filters.
-    return (ts >= ts_literal(start)) & (ts < ts_literal(start + timedelta(days=1)))
-
-
-def batch_rows(t: Tables, day: date | None, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The reduced calendar rows of one batch: ``kind`` 'm' lead-month flags, 'b' bookings."""
-    in_batch = _in_batch(day)
-    classified = funnel.classify_messages(t.messages.filter(in_batch), t.projects,
+    dated = [d for d in days if d is not None]
+    found = ts.isNull() if None in days else F.lit(False)
+    if dated:
+        # A range on the raw column reaches the Parquet scan as pushed filters.
+        start, end = (datetime(d.year, d.month, d.day) for d in (min(dated), max(dated)))
+        found = found | ((ts >= ts_literal(start)) & (ts < ts_literal(end + timedelta(days=1))))
+    return found
+
+
+def batch_rows(t: Tables, days: list[date | None], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The reduced calendar rows of some batches: ``kind`` 'm' lead-month flags, 'b' bookings."""
+    batch = F.coalesce(F.date_format("created_at", "'d'yyyyMMdd"), F.lit(UNDATED))
+    wanted = batch.isin([batch_key(d) for d in days])
+    classified = funnel.classify_messages(t.messages.filter(_in_batches(days)), t.projects,
                                           cfg.tenant_id, cfg)
-    months = calendar.lead_month_flags(classified, [], cfg).withColumn("kind", F.lit("m"))
-    books = (calendar.tenant_bookings(t.appointments.filter(in_batch), cfg)
-             .withColumn("kind", F.lit("b")))
+    months = (calendar.lead_month_flags(classified.filter(wanted).withColumn("batch", batch),
+                                        ["batch"], cfg).withColumn("kind", F.lit("m")))
+    books = (calendar.tenant_bookings(t.appointments.filter(_in_batches(days)), cfg)
+             .filter(wanted).withColumn("batch", batch).withColumn("kind", F.lit("b")))
     return months.unionByName(books, allowMissingColumns=True)
 
 
-def report_from_state(state: DataFrame, blocked: DataFrame,
-                      cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The calendar from the stored rows of any set of batches."""
-    lead_months = calendar.merge_lead_months(
-        state.filter(F.col("kind") == "m").select("lead_id", "month",
-                                                 *calendar.LEAD_MONTH_FLAGS), [])
-    msg_flags = calendar.key_flags_from_lead_months(lead_months, [], cfg)
-    books = state.filter(F.col("kind") == "b").select("appointment_id", "lead_id", "created_at")
-    rows = calendar.calendar_rows(msg_flags, books, blocked, [], cfg)
-    return rows.select("sort_order", "metric", *calendar.cell_names(cfg))
+def _memberships(state: DataFrame, cfg: FunnelConfig) -> DataFrame:
+    """From which batch on a lead or booking counts: sort_order, cell, key, lead_id, batch_no."""
+    firsts = state.filter("kind = 'm'").groupBy("lead_id", "month").agg(
+        *[F.min(F.when(F.col(c), F.col("batch_no"))).alias(c) for c in calendar.LEAD_MONTH_FLAGS])
+
+    def together(flag: str) -> Column:
+        """The first batch after which a dated month has both the flag and a bot message."""
+        return F.when(F.col("month").isNotNull() & F.col(flag).isNotNull()
+                      & F.col("bot").isNotNull(), F.greatest(flag, "bot"))
+
+    def cells(order: int, key: str, month: Column, first: Column, recent: Column) -> list[Column]:
+        names = (F.date_format(month, "'m_'yyyy_MM"), F.lit("last_30d"), F.lit("lifetime"))
+        return [F.struct(F.lit(order).alias("sort_order"), name.alias("cell"),
+                         F.col(key).alias("key"), F.col("lead_id").alias("lead_id"),
+                         since.alias("batch_no"))
+                for name, since in zip(names, (first, recent, first))]
+
+    firsts = firsts.withColumn("both", together("men")).withColumn("both_r", together("men_r"))
+    messages = firsts.select(F.inline(F.array(*[
+        x for order, flag in calendar.MESSAGE_METRICS.items()
+        for x in cells(order, "lead_id", F.col("month"), F.col(flag), F.col(f"{flag}_r"))])))
+    number, made = F.col("batch_no"), F.col("created_at")
+    recent = F.when(made >= calendar.cutoff(cfg), number)
+    bookings = state.filter("kind = 'b'").select(F.inline(F.array(
+        *cells(5, "appointment_id", month_of(made), number, recent),
+        *cells(6, "lead_id", month_of(made), number, recent))))
+    return (messages.unionByName(bookings)
+            .filter(F.col("batch_no").isNotNull() & F.col("cell").isin(calendar.cell_names(cfg)))
+            .groupBy("sort_order", "cell", "key", "lead_id").agg(F.min("batch_no").alias("batch_no")))
+
+
+def calendars(state: DataFrame, batches: DataFrame, blocked: DataFrame,
+              cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The calendar after each of ``batches`` (batch_no, batch), from the stored rows of all."""
+    names = calendar.cell_names(cfg)
+    members = _memberships(state.join(F.broadcast(batches), "batch"), cfg)
+    added = (members.join(blocked, "lead_id", "left_anti").groupBy("batch_no", "sort_order")
+             .agg(*[F.count_if(F.col("cell") == c).alias(c) for c in names]))
+    metrics = F.array(*[F.struct(F.lit(order).alias("sort_order"), F.lit(label).alias("metric"))
+                        for order, label in calendar.METRICS])
+    # One row per batch and metric: a window over the days of one metric stays small.
+    so_far = Window.partitionBy("sort_order").orderBy("batch_no")
+    return (batches.select("batch_no", "batch", F.inline(metrics))
+            .join(added, ["batch_no", "sort_order"], "left")
+            .select("batch_no", "batch", "sort_order", "metric",
+                    *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names]))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -112,66 +156,42 @@ def finished_batches(spark: SparkSession, root: str) -> list[str]:
     progress = _read_or_none(spark, os.path.join(root, "progress"))
     if progress is None:
         return []
-    return [r["batch"] for r in progress.orderBy("batch_no").collect()]
+    rows = progress.select("batch_no", "batch").distinct().orderBy("batch_no").collect()
+    return [r["batch"] for r in rows]
 
 
 def run(t: Tables, root: str, cfg: FunnelConfig = DEFAULT_CONFIG,
-        max_batches: int | None = None, read_ahead: int = 3) -> DataFrame:
+        max_batches: int | None = None) -> DataFrame:
     """Process the batches not yet finished below ``root``; return the latest report.
 
     ``max_batches`` stops after that many batches of this call, as a planned
     stop would; calling again resumes at the next batch. Rerunning after the
     last batch reads no new rows, but applies the exclusion rules as they are now.
 
-    The reduced rows of up to ``read_ahead`` later batches are computed by
-    concurrent Spark jobs while the current report is written; reports and
-    progress still advance strictly in day order, and state written ahead
-    counts only once its batch is recorded as finished.
+    All pending batches are reduced by one Spark job that writes one folder per
+    day, so a long backfill costs little more than a single day. Reports and
+    progress then advance batch by batch in day order.
     """
     spark = t.spark
-    state_dir = os.path.join(root, "state")
-    report_dir = os.path.join(root, "report")
-    blocked_dir = os.path.join(root, "blocked")
-    progress_dir = os.path.join(root, "progress")
-
+    state_dir, blocked_dir, calendars_dir, progress_dir = (
+        os.path.join(root, x) for x in ("state", "blocked", "calendars", "progress"))
     exclusions.blocked_lead_ids(t.blocked_leads, t.lead_reviews, t.prospects,
                                 t.phone_rules).write.mode("overwrite").parquet(blocked_dir)
-    blocked = spark.read.parquet(blocked_dir)
 
     done = finished_batches(spark, root)
     todo = [d for d in batch_days(t.messages, t.appointments) if batch_key(d) not in done]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-
-    def reduce_batch(day: date | None) -> None:
-        batch_rows(t, day, cfg).write.mode("overwrite").parquet(
-            os.path.join(state_dir, f"batch={batch_key(day)}"))
-
-    def write_report() -> None:
-        # Only finished batches are read, never a folder another job is writing.
-        state = spark.read.option("basePath", state_dir).parquet(
-            *[os.path.join(state_dir, f"batch={k}") for k in done])
-        report_from_state(state, blocked, cfg).coalesce(1).write.mode(
-            "overwrite").parquet(report_dir)
-
-    if done and not todo:
-        write_report()  # rules may have changed since the last batch
-    ahead = max(1, read_ahead)
-    with ThreadPoolExecutor(max_workers=ahead) as pool:
-        pending = [pool.submit(reduce_batch, day) for day in todo[:ahead]]
-        for i, day in enumerate(todo):
-            pending[i].result()
-            if len(pending) < len(todo):
-                pending.append(pool.submit(reduce_batch, todo[len(pending)]))
-            done.append(batch_key(day))
-            write_report()
-            spark.createDataFrame([(len(done), batch_key(day))],
-                                  "batch_no INT, batch STRING").write.mode(
-                "append").parquet(progress_dir)
-    if not done:
-        empty = spark.createDataFrame([], "kind STRING, lead_id BIGINT, month DATE, "
-                                          "conv BOOLEAN, conv_r BOOLEAN, bot BOOLEAN, "
-                                          "bot_r BOOLEAN, men BOOLEAN, men_r BOOLEAN, "
-                                          "appointment_id BIGINT, created_at TIMESTAMP_NTZ")
-        return report_from_state(empty, blocked, cfg)
-    return spark.read.parquet(report_dir)
+    todo = todo[:max_batches]
+    if todo:
+        (batch_rows(t, todo, cfg).repartition("batch").write.partitionBy("batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(state_dir))
+    keys = done + [batch_key(d) for d in todo]
+    batches = spark.createDataFrame(list(enumerate(keys, 1)), "batch_no INT, batch STRING")
+    state = (spark.read.schema(STATE).parquet(state_dir) if keys
+             else spark.createDataFrame([], STATE))
+    (calendars(state, batches, spark.read.parquet(blocked_dir), cfg)
+     .coalesce(1).write.mode("overwrite").parquet(calendars_dir))
+    found = spark.read.parquet(calendars_dir)
+    for number in range(len(done) + 1, len(keys) + 1):
+        found.filter(F.col("batch_no") == number).write.mode("append").parquet(progress_dir)
+    return (found.filter((F.col("batch_no") == len(keys)) & (F.col("lifetime") > 0))
+            .select("sort_order", "metric", *calendar.cell_names(cfg)))

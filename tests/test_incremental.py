@@ -97,7 +97,7 @@ def test_uninterrupted_run_matches(spark):
     try:
         _write_tables(spark, os.path.join(scratch, "t"), blocked=[100])
         t = load_tables(spark, os.path.join(scratch, "t"))
-        got = _rows(incremental.run(t, os.path.join(scratch, "state"), read_ahead=1))
+        got = _rows(incremental.run(t, os.path.join(scratch, "state")))
         assert got == _rows(reports.monthly_bot_metrics(t))
     finally:
         shutil.rmtree(scratch)
