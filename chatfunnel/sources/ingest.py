@@ -40,9 +40,10 @@ def dedupe(df: DataFrame, table: str) -> DataFrame:
 
 def write_messages(df: DataFrame, target: str) -> None:
     """Write messages partitioned by tenant and month of ``created_at``."""
-    # No repartition by tenant first: a tenant-month can hold a third of the log, and
-    # the id-spread tasks of the de-duplication each write their share of it.
+    # Rebalancing gathers a tenant-month in few files, and still splits one that holds
+    # a third of the log among many tasks.
     (df.withColumn("created_month", F.trunc(F.to_date("created_at"), "month"))
+     .hint("rebalance", F.col("tenant_id"), F.col("created_month"))
      .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("tenant_id", "created_month").parquet(target))
 
