@@ -29,6 +29,7 @@ def test_matches_brute_force(spark, monkeypatch):
     passages = ["".join(random.choices("abé \0", k=k)) for k in (5, 11, 12, 40)]
     rows = [(i * 13 % 61, "".join(random.choice([*passages, *"xyz"]) for _ in range(random.randrange(14)))) for i in range(60)]
     rows += [(100, None), (101, ""), (102, passages[3]), (103, passages[3]), (None, passages[3]), rows[7]]
+    rows += [(106, "a" * 9000), (104, "b" + "a" * 7000), (105, "ab" * 3000)]  # every place is an anchor
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, spans string").repartition(4)
     got = suffix_merge.without_bytes(docs, suffix_merge.repeated_bytes(docs, 12)).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(brute(rows, 12), key=repr)
