@@ -35,6 +35,8 @@ DIGIT = re.compile(r"[0-9]")
 #: A word with a digit; it starts at the word's start, so that long words cost linear time.
 IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*")
 CORE = re.compile(r"[0-9A-Za-z_-]+")
+#: What follows a part that only names a value, as in `key=...` or `"key":...`.
+ASSIGNED = re.compile(r"[\"']?[:=]")
 INTRODUCED = re.compile(r"(?:token|key|secret|passw(?:or)?d|pwd)\W{0,4}\Z", re.IGNORECASE)
 #: Identifiers with fewer characters are public.
 SHORTEST = 8
@@ -79,6 +81,13 @@ class Field(NamedTuple):
     repeats: np.ndarray
 
 
+def candidates(word: str) -> list[re.Match]:
+    """The parts of a word that may be identifiers: all with a digit, and the longest part if it is no name of a value."""
+    parts = [(m, bool(DIGIT.search(m[0]))) for m in CORE.finditer(word)]
+    longest = max((m for m, digit in parts if digit or not ASSIGNED.match(word, m.end())), key=lambda m: len(m[0]), default=None)
+    return [m for m, digit in parts if digit or m is longest]
+
+
 def identifiers(texts: list[str], patterns: list[list[tuple[int, int, int]]]) -> Field:
     """The field over all identifiers. Repeats link each one to the last similar one: equal but for case, marks or the last two characters."""
     nodes, neighbours, repeats = [], [], []
@@ -88,8 +97,7 @@ def identifiers(texts: list[str], patterns: list[list[tuple[int, int, int]]]) ->
         seen: dict[str, int] = {}
         last_end, taken = -1, iter([*spans, (len(text) + 1, 0, len(text) + 1)])
         span = next(taken)
-        for word in IDENTIFIER.finditer(text):
-            core = max(CORE.finditer(word[0]), key=lambda m: len(m[0]))
+        for word, core in ((w, c) for w in IDENTIFIER.finditer(text) for c in candidates(w[0])):
             name = core[0].replace("-", "").replace("_", "").lower()
             if len(name) < SHORTEST:
                 continue

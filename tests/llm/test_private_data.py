@@ -53,6 +53,20 @@ def test_repeated_secret_is_found_without_its_introduction(spark):
     assert masked[5] == "pay <card> or <phone> <email>" and masked[3] is None
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    other = KEY[::-1]
+    texts = [f'{{"token":"{KEY}","refresh":"{other}"}}', f"https://a.b/c?token={KEY}&key={other}", "password=hunter42", "aws_secret_access_key=wJ4lrX9a0b1c2d3e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in private_data.without_private_data(docs).orderBy("doc_id").collect()] == [
+        '{"token":"<secret>","refresh":"<secret>"}', "https://a.b/c?token=<secret>&key=<secret>", "password=<secret>", "aws_secret_access_key=<secret>"]
+
+
+def test_longest_part_without_a_digit_stays_a_candidate():
+    held = lambda word: [m[0] for m in private_data.candidates(word)]
+    assert held("K7MDENG/bPxRfiCYEXAMPLEKEY") == ["K7MDENG", "bPxRfiCYEXAMPLEKEY"]
+    assert held('"long_name_of_it":"a1"') == ["a1"]
+
+
 def test_links_carry_labels():
     text = f"{'ab12' * 5} x password: {'ab12' * 5}"
     field = private_data.identifiers([text], [[]])
