@@ -39,11 +39,11 @@ class Windows(NamedTuple):
     items: list[list[str]]
 
 
-def item_windows(ids: list, texts: pa.Array, size: int) -> Windows:
-    """Every distinct window of the items; an item with fewer words than `size` is one window."""
+def item_windows(ids: list, texts: pa.Array, size: int, shortest: int = 1) -> Windows:
+    """Every distinct window of the items; an item with fewer words than `size`, but at least `shortest`, is one window."""
     words = hashing.find_words(texts, LETTERS, lower=True)
     hashes, counts = words.hashes(), np.diff(words.first)
-    short = np.flatnonzero((counts > 0) & (counts < size))
+    short = np.flatnonzero((counts >= max(1, shortest)) & (counts < size))
     starts, rows = hashing.window_starts(words.first, size)
     starts, rows = np.append(starts, words.first[:-1][short]), np.append(rows, short)
     lengths = np.minimum(counts[rows], size)
@@ -133,12 +133,14 @@ def joined(spans: list[dict]) -> list[dict]:
     return out
 
 
-def with_overlap(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def with_overlap(docs: DataFrame, items: DataFrame, size: int = 10, shortest: int = 1) -> DataFrame:
     """Add `overlap` to documents: n_words, the word spans that repeat an item, and the ids of those items.
 
     Null or empty texts have no words and no overlap, on either side. An item
-    without an id counts under an empty one; repeated items count once. A
-    column of the name `overlap` is replaced, other columns stay.
+    without an id counts under an empty one; repeated items count once. An item
+    with fewer words than `size` must be repeated as a whole; one with fewer than
+    `shortest` is not looked for. A column of the name `overlap` is replaced,
+    other columns stay.
     """
     total = items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     blocks = total // BLOCK_BYTES + 1
@@ -146,7 +148,7 @@ def with_overlap(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame
     schema = found.schema
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
-        windows = item_windows(rows["item_id"].to_pylist(), rows["text"].cast(pa.string()).combine_chunks(), size)
+        windows = item_windows(rows["item_id"].to_pylist(), rows["text"].cast(pa.string()).combine_chunks(), size, shortest)
         vocabulary = np.unique(windows.words)
         found = found.mapInArrow(_marked(windows, word_counts(docs, vocabulary), vocabulary), schema)
         if blocks > 1:

@@ -18,6 +18,9 @@ from chatfunnel.llm.private_data import without_private_data
 from chatfunnel.llm.quality_rules import judged, trusted_documents
 from chatfunnel.session import run_folder
 
+#: A benchmark item with fewer words, such as `yes`, is everyday language: a document that holds it has not repeated the benchmark.
+SHORTEST_ITEM = 8
+
 
 def well_written(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -31,8 +34,8 @@ def distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
-    found = with_overlap(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Documents that repeat neither ten words in a row of a benchmark item nor a whole item of `SHORTEST_ITEM` to nine words."""
+    found = with_overlap(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"), shortest=SHORTEST_ITEM)
     return found.where(F.size("overlap.spans") == 0).select(docs.columns)
 
 

@@ -29,3 +29,12 @@ def test_stages_take_odd_rows(spark, data_root, k):
     stage = corpus_pipeline.STAGES[k][1]
     assert stage(spark, docs, base).count() <= len(rows)
     assert stage(spark, docs.limit(0), base).count() == 0
+
+
+def test_short_benchmark_items_remove_only_documents_that_repeat_them_whole(spark, tmp_path):
+    short = "how many legs does a grown spider have"
+    items = [("1", "yes"), ("2", short), ("3", " ".join(f"w{i}" for i in range(12)))]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["yes " * 12, "we said yes", f"so {short}?", short[:-5], " ".join(f"w{i}" for i in range(1, 11)), " ".join(f"w{i}" for i in range(9))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.free_of_benchmarks(spark, docs, str(tmp_path)).collect()} == {0, 1, 3, 5}
