@@ -20,8 +20,6 @@ BUCKETS = 1 << 16
 #: Expected occurrences that are added to both counts of a bucket.
 PRIOR = 10
 SPACE = r"[\x20\x09-\x0D]+"
-#: Trusted documents beyond this number, in the order of a hash of their ids, are not needed for the fit.
-TRUSTED_ROWS = 50_000
 
 
 def words_of(text: Column) -> Column:
@@ -43,9 +41,10 @@ def word_hashes(words: Column) -> Column:
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, the log of trusted over expected occurrences. `trusted` holds the doc_ids of trusted documents."""
-    chosen = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-              .withColumn("is_trusted", F.lit(1)))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    # Only ids are held in memory, a share in each task. `spread` deals out rows without an id, which match nothing.
+    chosen = trusted.select("doc_id", F.lit(0).cast("long").alias("spread"), F.lit(1).alias("is_trusted")).distinct()
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0).alias("spread")
+    texts = docs.select("doc_id", spread, "text").join(chosen.hint("shuffle_hash"), ["doc_id", "spread"], "left")
     grams = _one(word_hashes(words_of(F.col("text"))), gram_buckets)
     rows = texts.select("is_trusted", F.explode(grams).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.count("is_trusted").alias("t")).collect()
     share = sum(r["t"] for r in rows) / max(1, sum(r["n"] for r in rows))

@@ -42,6 +42,11 @@ def test_score_tells_trusted_style_from_junk(spark):
     assert kept == {i for i, _ in clean}
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id % 100) as text")
+    assert set(quality_rules.log_ratios(docs, docs)) == {0.0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality_rules.judged(docs, docs.select("doc_id")).count() == 0
