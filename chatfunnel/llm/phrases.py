@@ -6,17 +6,19 @@ counts the proposals exactly, together with their negative border: the phrases
 that were not proposed although everything inside them was. Where the border
 turns out to be frequent, the sample failed; what it found joins the known
 phrases, and a further pass counts what now has only known parts and was not
-counted yet. The search ends when a pass finds nothing new, after three at most.
+counted yet. The search ends when a pass finds nothing new to extend, after three at most.
 
-Known phrases are kept as one bitmap of fixed size. Two phrases that share a
-bit cost a needless count, never a wrong one. Counts travel as sums over
-`SLICE_BYTES` of text, so a common phrase is one row per slice.
+These passes count hashes, and keep the known phrases as one bitmap of fixed
+size: phrases that share a hash or a bit can only be counted for nothing. A last
+pass counts the frequent phrases themselves, so the result is exact. Counts
+travel as sums over `SLICE_BYTES` of text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,20 @@ ENDS = ".,;:!?\n\x0b\x0c\r"
 BREAKS = np.isin(np.arange(256), list(ENDS.encode()))
 INSIDE = hashing.alphabet((0x20, 0x20), (0x09, 0x09)) & ~BREAKS
 LONGEST = 3
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Size of the bitmap of known phrases, as a power of two bits.
-BITS = 27
+BITS = 26
 SAMPLE = 0.1
 #: Phrases that make up more than one in `COMMON` of all words: at most so many of each length, small enough to broadcast.
 COMMON = 20_000
-COUNTS = "lang string, phrase string, n long"
 LOW = np.int64((1 << 32) - 1)
+#: Phrases of the greatest length have odd hashes, others even ones; these bits of each byte belong to the others.
+SHORTER = np.uint8(0b01010101)
 
 
-def extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of a phrase from that of all but its last word, and that of its last word."""
-    return hashing.mix(prefix * np.uint64(hashing.BASES[1]) + word)
+def extended(prefix: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """The hash of a phrase of `size` words from that of all but its last word, and that of its last word."""
+    return hashing.mix(prefix * np.uint64(hashing.BASES[1]) + word) >> np.uint64(1) << np.uint64(1) | np.uint64(size == LONGEST)
 
 
 def language_hashes(langs: pa.Array) -> np.ndarray:
@@ -63,40 +66,42 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found.indices.to_numpy().astype(np.int64), found.dictionary.to_numpy()
 
 
-def slice_counts(langs: pa.Array, texts: pa.Array, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of up to three words occurs in some texts, if all its parts are `known` and not all were known `before`."""
-    words, langs = hashing.find_words(texts, INSIDE, lower=True), langs.dictionary_encode()
+class Level(NamedTuple):
+    """The distinct phrases of one length in some texts: language, words, hash, number of occurrences, and whether both parts were known before."""
+
+    lang: np.ndarray
+    words: list[np.ndarray]
+    hashes: np.ndarray
+    counts: np.ndarray
+    old: np.ndarray
+
+
+def levels(langs: pa.DictionaryArray, texts: pa.Array, known: np.ndarray | None, before: np.ndarray | None) -> tuple[pa.Array, list[Level]]:
+    """The words of some texts, and their phrases of one to three words whose parts are all `known`. Without `known` all are."""
+    words = hashing.find_words(texts, INSIDE, lower=True)
     ends = np.append(0, np.cumsum(words.ends - words.starts))
     held = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(ends), pa.py_buffer(words.data[INSIDE[words.data]])).dictionary_encode()
     hashes = hashing.find_words(held.dictionary, INSIDE).hashes()
-    # `phrase` holds the number of the phrase that starts at each word, the other arrays describe each distinct phrase.
+    # `phrase` holds the number of the phrase that starts at each word.
     phrase, keys = distinct(langs.indices.to_numpy().astype(np.int64)[words.rows] << 32 | held.indices.to_numpy())
     lang, last = keys >> 32, keys & LOW
-    spelled, whole = held.dictionary.take(pa.array(last)), extended(language_hashes(langs.dictionary)[lang], hashes[last])
-
-    def emitted(lang: np.ndarray, spelled: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), spelled.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "n"])
-    if before is None:
-        totals = np.bincount(lang[phrase], minlength=len(langs.dictionary))
-        yield emitted(lang, spelled, np.bincount(phrase, minlength=len(keys)))
-        yield emitted(np.arange(len(totals)), pa.array([""] * len(totals), pa.large_string()), totals)
+    found = [Level(lang, [last], extended(language_hashes(langs.dictionary)[lang], hashes[last], 1), np.bincount(phrase, minlength=len(keys)), np.full(len(keys), before is not None))]
     piece = np.cumsum(BREAKS[words.data])[words.starts] + words.rows
     goes_on = piece[1:] == piece[:-1]
-    for _ in range(LONGEST - 1):
-        able = holds(known, whole) if known is not None else np.ones(len(whole), bool)
-        was_able = holds(before, whole) if before is not None else np.zeros(len(whole), bool)
+    for size in range(2, LONGEST + 1):
+        level = found[-1]
+        able, was_able = (holds(x, level.hashes) if x is not None else np.full(len(level.lang), default) for x, default in ((known, True), (before, False)))
         at = np.flatnonzero(goes_on)
         at = at[able[phrase[at]] & able[phrase[at + 1]]]
-        found, keys = distinct(phrase[at] << 32 | phrase[at + 1])
+        places, keys = distinct(phrase[at] << 32 | phrase[at + 1])
         first, second = keys >> 32, keys & LOW
-        lang, last = lang[first], last[second]
-        spelled = pc.binary_join_element_wise(spelled.take(pa.array(first)), held.dictionary.take(pa.array(last)), pa.scalar(" ", pa.large_string()))
-        new = np.flatnonzero(~(was_able[first] & was_able[second]))
-        yield emitted(lang[new], spelled.take(pa.array(new)), np.bincount(found, minlength=len(keys))[new])
-        whole = extended(whole[first], hashes[last])
+        last = level.words[-1][second]
+        found.append(Level(level.lang[first], [*(x[first] for x in level.words), last], extended(level.hashes[first], hashes[last], size),
+                           np.bincount(places, minlength=len(keys)), was_able[first] & was_able[second]))
         phrase = np.full(len(phrase), -1)
-        phrase[at] = found
+        phrase[at] = places
         goes_on = (phrase[1:] >= 0) & (phrase[:-1] >= 0)
+    return held.dictionary, found
 
 
 def parts(text: str) -> Iterator[str]:
@@ -110,51 +115,61 @@ def parts(text: str) -> Iterator[str]:
         at = stop
 
 
-def phrase_counts(docs: DataFrame, least: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """lang, phrase and n of phrases found at least so often; the phrase without words counts all words of its language."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((known, before))
+def cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.DictionaryArray, pa.Array]]:
+    """Languages and texts, about `SLICE_BYTES` at a time."""
+    for batch in hashing.slices(batches, "text", SLICE_BYTES):
+        langs, texts = batch.column("lang").dictionary_encode(), batch.column("text")
+        if batch.num_rows == 1 and texts.nbytes > 2 * SLICE_BYTES:
+            yield from ((langs, pa.array([part])) for part in parts(texts[0].as_py()))
+        else:
+            yield langs, texts
+
+
+def frequent_bits(docs: DataFrame, least: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> np.ndarray:
+    """The bitmap of phrases found at least so often, among those with parts `known` now and not `before`. Phrases with one hash count as one here."""
+    shared = docs.sparkSession.sparkContext.broadcast((known, before))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.slices(batches, "text", SLICE_BYTES):
-            langs, texts = batch.columns
-            if batch.num_rows == 1 and texts.nbytes > 2 * SLICE_BYTES:
-                for part in parts(texts[0].as_py()):
-                    yield from slice_counts(langs, pa.array([part]), *shared.value)
-            else:
-                yield from slice_counts(langs, texts, *shared.value)
-    counts = docs.select("lang", "text").mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
-
-
-def bitmap(counts: DataFrame) -> np.ndarray:
-    """The bitmap of these phrases, but for the longest, which nothing is made of."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = hashing.find_words(batch.column("phrase"))
-            hashes, word_hashes = language_hashes(batch.column("lang")), words.hashes()
-            for k in range(LONGEST - 1):
-                more = np.flatnonzero(np.diff(words.first) > k)
-                hashes[more] = extended(hashes[more], word_hashes[words.first[more] + k])
-            yield pa.RecordBatch.from_arrays([pa.array((hashes & np.uint64((1 << BITS) - 1)).view(np.int64))], ["bit"])
-    bits = counts.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < LONGEST)).mapInArrow(run, "bit long")
-    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        for langs, texts in cut_batches(batches):
+            for level in levels(langs, texts, *shared.value)[1]:
+                yield pa.RecordBatch.from_arrays([pa.array(level.hashes[~level.old].view(np.int64)), pa.array(level.counts[~level.old])], ["hash", "n"])
+    bit = F.col("hash").bitwiseAND(F.lit((1 << BITS) - 1))
+    bits = (docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow())
+    shared.unpersist()
     found = np.zeros(1 << BITS - 6, np.int64)
-    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    found[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
     return found.view(np.uint8)
 
 
+def counts_of(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """lang, phrase and n of the phrases in the bitmap; the phrase without words counts all words of its language."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, texts in cut_batches(batches):
+            words, found = levels(langs, texts, shared.value, None)
+            totals = np.bincount(found[0].lang, found[0].counts, len(langs.dictionary)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([langs.dictionary, pa.array([""] * len(totals)), pa.array(totals)], ["lang", "phrase", "n"])
+            for level in found:
+                at = np.flatnonzero(holds(shared.value, level.hashes))
+                spelled = pc.binary_join_element_wise(*[words.take(pa.array(x[at])) for x in level.words], pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(level.lang[at])), spelled.cast(pa.string()), pa.array(level.counts[at])], ["lang", "phrase", "n"])
+    counts = docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).checkpoint()
+    shared.unpersist()
+    return counts
+
+
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """lang, phrase and n of every phrase of one to three words found at least so often, and each language's word count under the empty phrase."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known, before, found = bitmap(phrase_counts(docs.sample(SAMPLE, seed=1), max(1, int(least * SAMPLE)))), None, None
+    known, before, frequent = frequent_bits(docs.sample(SAMPLE, seed=1), max(1, int(least * SAMPLE))), None, 0
     while True:
-        counts = phrase_counts(docs, least, known, before)
-        found = found.unionByName(counts) if found else counts
-        grown = known | bitmap(counts)
-        if (grown == known).all():
-            return found
-        known, before = grown, known
+        found = frequent_bits(docs, least, known, before)
+        frequent = frequent | found
+        if not (found & ~known & SHORTER).any():
+            return counts_of(docs, frequent).where((F.col("n") >= least) | (F.col("phrase") == ""))
+        known, before = known | found, known
 
 
 def with_counts(cuts: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
