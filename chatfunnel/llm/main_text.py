@@ -7,8 +7,8 @@ label. Blocks that follow each other are tied together, and so are blocks and
 the elements they stand in. The cheapest labelling of the whole page is a
 minimum cut of that graph, so a short line between paragraphs stays with them.
 
-The classifier learns from the blocks whose markup leaves no doubt, counted over
-all pages. It decides where markup says nothing.
+The classifier learns from blocks whose markup leaves no doubt, in a bounded
+number of pages. It decides where markup says nothing.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ ARTICLE, BOILERPLATE, NEIGHBOURS, NESTED = 600, 1500, 60, 80
 FORM = -700
 #: Blocks that each kind counts before any page is read; long ones lean to content, those full of links to boilerplate.
 PRIOR = 2.0
+#: Pages that the classifier learns from, about; its 24 kinds of block need no more.
+FIT_PAGES = 20_000
 
 
 class Block(NamedTuple):
@@ -191,13 +193,14 @@ def content(html: str | None, odds: list[int]) -> str:
     return " ".join(b.text for b, c in zip(page.blocks, costs) if c > 0)
 
 
-def learnt_odds(pages: DataFrame) -> list[int]:
-    """For each kind of block how much likelier it is content, from the blocks of all pages whose markup tells."""
+def learnt_odds(pages: DataFrame, fit_pages: int = FIT_PAGES) -> list[int]:
+    """For each kind of block how much likelier it is content, from about `fit_pages` pages' blocks whose markup tells."""
+    share = min(1.0, fit_pages / max(1, pages.count()))
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter((b.kind, b.markup > 0) for html in batch.column("html").to_pylist() for b in Blocks(html or "").blocks if b.markup)
             yield pa.RecordBatch.from_pylist([{"kind": k, "good": g, "n": n} for (k, g), n in counts.items()], pa.schema([("kind", pa.int32()), ("good", pa.bool_()), ("n", pa.int64())]))
-    found = {(r.kind, r.good): r.n for r in pages.select("html").mapInArrow(run, "kind int, good boolean, n long").groupBy("kind", "good").agg(F.sum("n").alias("n")).collect()}
+    found = {(r.kind, r.good): r.n for r in pages.select("html").sample(share, seed=1).mapInArrow(run, "kind int, good boolean, n long").groupBy("kind", "good").agg(F.sum("n").alias("n")).collect()}
     odds = []
     for kind in range(24):
         links, length = kind % 3, kind // 3 % 4
@@ -206,7 +209,7 @@ def learnt_odds(pages: DataFrame) -> list[int]:
     return odds
 
 
-def with_main_text(pages: DataFrame) -> DataFrame:
+def with_main_text(pages: DataFrame, fit_pages: int = FIT_PAGES) -> DataFrame:
     """Add `text` to pages: the content of `html` without menus, headers, footers, notices, adverts, forms and comments.
 
     Character references are decoded. White space within a block becomes one
@@ -214,7 +217,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     content, has an empty text. A column of the name `text` is replaced, all
     others stay as they are.
     """
-    odds = learnt_odds(pages)
+    odds = learnt_odds(pages, fit_pages)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

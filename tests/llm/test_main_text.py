@@ -40,7 +40,7 @@ def test_minimum_cut_matches_all_labellings():
 
 
 def test_odd_rows_and_long_pages(spark):
-    long = "<article>" + "<p>word &lt;b&gt;</p>" * 20000 + "</article>" + "<li>x" * 20000
+    long = "<article>" + "<p>word &lt;b&gt;</p>" * 20000 + "</article><nav>" + "<li>x" * 20000
     pages = [(1, None, "old"), (2, "", "old"), (None, PAGES["marked"][0], None), (1, PAGES["marked"][0], "old"), (3, long, "x")]
     rows = with_main_text(spark.createDataFrame(pages, "page_id long, html string, text string")).collect()
     assert [r.text for r in rows] == ["", "", PAGES["marked"][1], PAGES["marked"][1], " ".join(["word <b>"] * 20000)]
