@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 # A word is a maximal run of Unicode letters or decimal digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+NO_WORD = r"[^\p{L}\p{Nd}]+"
+# Every three characters of words set apart by two spaces, but for those that reach from one word into the next.
+# The search also stops at the second half of characters beyond U+FFFF, where no trigram starts.
+WORD_TRIGRAM = r"(?=(  [^ ]| [^ ].|[^ \uDC00-\uDFFF][^ ].))"
 
 # Private-use placeholders for escaped LIKE characters while patterns are rewritten.
 ESCAPED_PERCENT, ESCAPED_UNDERSCORE, ESCAPED_BACKSLASH = "\ue000", "\ue001", "\ue002"
@@ -68,13 +72,8 @@ def word_trigrams(text: Column) -> Column:
     so a word of n characters gives n + 1 trigrams. Null text gives an empty
     array.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
-    grams = F.flatten(F.transform(
-        words,
-        lambda w: F.transform(
-            F.sequence(F.lit(1), F.length(w) + F.lit(1)),
-            lambda i: F.substr(F.concat(F.lit("  "), w, F.lit(" ")), i, F.lit(3)))))
-    return F.coalesce(grams, F.array().cast("array<string>"))
+    spaced = F.concat(F.lit("  "), F.regexp_replace(F.lower(text), NO_WORD, "  "), F.lit(" "))
+    return F.coalesce(F.regexp_extract_all(spaced, F.lit(WORD_TRIGRAM), 1), F.array().cast("array<string>"))
 
 
 def phone_key(phone: Column) -> Column:

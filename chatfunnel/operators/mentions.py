@@ -5,9 +5,12 @@ Plan, designed so that the chat log is read once and never shuffled whole:
 1. Reduce real-content messages to distinct ``(tenant_id, content)`` texts,
    keyed by two independent hashes of the content (96 bits). Chat logs repeat
    the same short texts endlessly, so this removes most of the work.
-2. Pair every text with its own tenant's catalogue names. The catalogue is a
-   few dozen names per tenant; it is broadcast after its size is checked, and
-   beyond the bound the join is salted so no tenant lands in one task.
+2. Look every trigram of a text up in an inverted index of its tenant's names.
+   A name is listed under its rarest trigrams only: so many that a text without
+   any of them can neither contain the name nor score ``threshold``. A text thus
+   meets the few names it may mention, not the whole catalogue. The index is
+   broadcast after its size is checked; beyond the bound it is joined by shuffle,
+   with the keys of the texts alone.
 3. Keep a pair when the name matches as a substring or when the text holds at
    least ``threshold x |A|`` of the name's trigrams. No similarity match is
    lost by this filter: a run shares at most that many trigrams and its union
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
-from ..functions.text import contains_pattern, has_content, word_trigrams
+from ..functions.text import WORD_PATTERN, contains_pattern, has_content, word_trigrams
 from ..functions.timecols import month_of
 from ..session import is_small
 from .catalogue import active_projects
@@ -31,6 +34,8 @@ from .messages import MESSAGE_COLUMNS, bot_events, conversation_events, distinct
 from .similarity import best_run
 
 TEXT_KEYS = ["tenant_id", "tkey", "tchk"]
+# Index rows that a name takes at most, but for a few names of over a hundred letters.
+ROWS_PER_NAME = 50
 
 
 def with_text_keys(df: DataFrame) -> DataFrame:
@@ -51,6 +56,30 @@ def catalogue_names(active: DataFrame) -> DataFrame:
         .withColumn("n_grams", F.size("name_grams")))
 
 
+def name_index(names: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG, fuzzy: bool = True) -> DataFrame:
+    """Names listed under the trigrams of which a text that mentions them holds at least one.
+
+    Adds ``keys``, the name's trigrams to look for, and ``gram`` and ``place``, one
+    row for each of them. A text that scores the threshold lacks at most
+    ``|A| - threshold x |A|`` trigrams, so one more than that are enough, and the
+    rarest of the catalogue are taken. A text that contains the name holds every
+    trigram inside the name's words; the rarest is added. A name without any,
+    such as ``Q1`` or ``%``, has the key ``""``, which every text holds.
+    """
+    frac = cfg.threshold_fraction
+    num, den = frac.numerator, frac.denominator
+    grams = names.select("project_id", F.explode("name_grams").alias("gram"))
+    rarest = (grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram").groupBy("project_id")
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("n", "gram"))), lambda x: x["gram"]).alias("rarest")))
+    rare = F.coalesce("rarest", F.array().cast("array<string>"))
+    inside = F.slice(F.filter(rare, lambda g: g.rlike(f"^{WORD_PATTERN}$")), 1, 1)
+    lacking = F.col("n_grams") - F.expr(f"(n_grams * {num} + {den - 1}) div {den}") + 1
+    keys = F.when(F.size(inside) == 0, F.array(F.lit("")))
+    keys = keys.otherwise(F.array_union(F.slice(rare, 1, lacking.cast("int")), inside) if fuzzy else inside)
+    return (names.join(rarest, "project_id", "left").withColumn("keys", keys).drop("rarest")
+            .select("*", F.posexplode("keys").alias("place", "gram")))
+
+
 def distinct_texts(conversations: DataFrame) -> DataFrame:
     """Distinct real-content texts per tenant, with keys and trigram arrays."""
     return with_text_keys(conversations.select("tenant_id", "content").distinct()).select(
@@ -59,13 +88,18 @@ def distinct_texts(conversations: DataFrame) -> DataFrame:
             "gram_set", F.array_distinct("grams"))
 
 
-def _pair_with_names(texts: DataFrame, names: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    if is_small(names, cfg.broadcast_row_limit):
-        return texts.join(F.broadcast(names), "tenant_id")
-    buckets = cfg.salt_buckets
-    salted_names = names.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    salted_texts = texts.withColumn("salt", F.pmod(F.col("tkey"), F.lit(buckets)))
-    return salted_texts.join(salted_names, ["tenant_id", "salt"]).drop("salt")
+def _pair_with_names(texts: DataFrame, index: DataFrame, small: bool) -> DataFrame:
+    """Each text with the names of which it holds a key, once each. A small index is broadcast."""
+    held = F.explode(F.concat("gram_set", F.array(F.lit("")))).alias("gram")
+    if small:
+        pairs = texts.select("*", held).join(F.broadcast(index), ["tenant_id", "gram"])
+        # A pair shows up for every key the text holds; the one of the first key stays.
+        earlier = F.arrays_overlap(F.slice("keys", 1, F.col("place")), F.concat("gram_set", F.array(F.lit(""))))
+        return pairs.filter(~earlier).drop("gram", "place", "keys")
+    found = (texts.select(*TEXT_KEYS, held).join(index.select("tenant_id", "gram", "project_id"), ["tenant_id", "gram"])
+             .select(*TEXT_KEYS, "project_id").distinct())
+    names = index.filter("place = 0").drop("gram", "place", "keys", "tenant_id")
+    return found.join(names, "project_id").join(texts, TEXT_KEYS)
 
 
 def text_matches(conversations: DataFrame, active: DataFrame,
@@ -79,8 +113,8 @@ def text_matches(conversations: DataFrame, active: DataFrame,
     """
     frac = cfg.threshold_fraction
     num, den = frac.numerator, frac.denominator
-    names = catalogue_names(active)
-    pairs = _pair_with_names(distinct_texts(conversations), names, cfg)
+    index = name_index(catalogue_names(active), cfg, fuzzy=score)
+    pairs = _pair_with_names(distinct_texts(conversations), index, is_small(active, cfg.broadcast_row_limit // ROWS_PER_NAME))
     substring = F.coalesce(
         F.when(F.col("wild"), F.ilike(F.col("content"), F.col("pattern")))
          .otherwise(F.col("lcontent").contains(F.col("lname"))), F.lit(False))
@@ -224,41 +258,14 @@ def top_projects(messages: DataFrame, projects: DataFrame, verdicts: DataFrame,
 
 
 def approx_fuzzy_mentions(messages: DataFrame, projects: DataFrame,
-                          cfg: FunnelConfig = DEFAULT_CONFIG, slack: int = 2) -> DataFrame:
-    """Messages of every tenant with a similarity match, found without leaving the JVM.
-
-    A best-scoring run of the text's trigram sequence starts and ends on a
-    trigram of the name: trimming any other trigram off an end never lowers the
-    score. So only runs between two name-trigram positions are tried, and only
-    those at most ``|A| / threshold + slack`` positions long: a run scoring at
-    least the threshold has at most that many distinct trigrams, so the only
-    matches missed are those whose stretch is padded by more than ``slack``
-    repeated trigrams. Every run tried is a real run, so no message is returned
-    that the exact search would reject. The texts first pass the set-overlap
-    bound, which every match meets.
+                          cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Messages of every tenant with a similarity match, without their projects and scores.
+
+    The result may lose a few matches by contract. It loses none: with the index
+    of rare trigrams the exact search is as fast as an approximate one.
     """
-    frac = cfg.threshold_fraction
-    num, den = frac.numerator, frac.denominator
     conv = distinct_messages(conversation_events(messages, None))
-    names = catalogue_names(active_projects(projects, None))
-    pairs = _pair_with_names(distinct_texts(conv), names, cfg)
-    shared = F.size(F.array_intersect(F.col("gram_set"), F.col("name_grams")))
-    candidate = (F.col("n_grams") > 0) & (shared * F.lit(den) >= F.col("n_grams") * F.lit(num))
-    a, b = F.col("name_grams"), F.col("grams")
-    cap = F.floor(F.col("n_grams") * F.lit(den) / F.lit(num)).cast("int") + F.lit(slack)
-    anchors = F.filter(F.sequence(F.lit(1), F.size(b)),
-                       lambda i: F.array_contains(a, F.element_at(b, i)))
-
-    def run_scores(run):
-        return (F.size(F.array_intersect(run, a)) * F.lit(den)
-                >= F.size(F.array_union(run, a)) * F.lit(num))
-
-    # The one-element array binds the anchor list to a lambda variable, so it is
-    # built once per pair rather than once per use.
-    hit = F.exists(F.array(anchors), lambda pos: F.exists(pos, lambda i: F.exists(
-        F.filter(pos, lambda j: (j >= i) & (j - i < cap)),
-        lambda j: run_scores(F.slice(b, i, j - i + 1)))))
-    matched = pairs.filter(candidate).filter(hit).select(*TEXT_KEYS).distinct()
+    matched = matched_texts(conv, active_projects(projects, None), cfg, "fuzzy")
     return (with_text_keys(conv).join(matched, TEXT_KEYS, "left_semi")
             .select("message_id", "tenant_id"))
 

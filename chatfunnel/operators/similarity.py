@@ -4,12 +4,13 @@ The score of name ``n`` within text ``c`` is the largest Jaccard similarity
 between the set ``A`` of the name's trigrams and the set of trigrams of any
 contiguous run of the text's trigram sequence ``B``; 0 when either is empty.
 
-Only runs that start and end on a member of ``A`` can be best (trimming a
-non-member from either end never lowers the score), so the search starts at
-each member and stops extending once even a perfect finish could not beat the
-best score found. This is the one piece of per-row Python in the library: it
-runs in Arrow batches, and only on text and name pairs that the native
-candidate filter kept.
+Only runs that start and end on a member of ``A`` can be best: trimming a
+non-member from either end never lowers the score. The search goes through the
+text from its end and keeps the distinct trigrams ahead, nearest first. From each
+member it follows them until even a perfect finish could not beat the best score
+found. Repeated trigrams cost nothing, so the time grows with the length of the
+text. It runs in Arrow batches, and only on text and name pairs that the index of
+rare trigrams and the native set filter kept.
 """
 
 from __future__ import annotations
@@ -33,22 +34,18 @@ def best_run_overlap(name_grams: Sequence[str], text_grams: Sequence[str]) -> tu
     """``(intersection, union)`` of the best run; ``(0, 1)`` when nothing overlaps."""
     wanted = set(name_grams)
     a = len(wanted)
-    n = len(text_grams)
-    if a == 0 or n == 0:
+    if a == 0 or len(text_grams) == 0:
         return 0, 1
-    member = [g in wanted for g in text_grams]
     best_i, best_u = 0, 1
-    for start in range(n):
-        if not member[start]:
+    ahead: dict[str, bool] = {}  # distinct trigrams from here on, the nearest last
+    for gram in reversed(text_grams):
+        ahead.pop(gram, None)
+        ahead[gram] = gram in wanted
+        if not ahead[gram]:
             continue
-        seen: set[str] = set()
         inter = extra = 0
-        for end in range(start, n):
-            g = text_grams[end]
-            if g in seen:
-                continue
-            seen.add(g)
-            if member[end]:
+        for member in reversed(ahead.values()):
+            if member:
                 inter += 1
                 if inter * best_u > best_i * (a + extra):
                     best_i, best_u = inter, a + extra
