@@ -2,13 +2,13 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 A conditional random field then labels every other long identifier as a secret,
-an account number or public. Neighbouring identifiers are linked, and so are
-repeated or similar ones however far apart: a key that is introduced as a
-password once is found wherever it returns. Loopy belief propagation makes the
-labels of a document agree.
+an account number or public. Equal values of a document share one node, however
+many there are and however far apart: a key that is introduced as a password
+once is found wherever it returns. Neighbours and similar values are linked, and
+loopy belief propagation makes the labels of a document agree.
 
-The weights maximise the pseudo-likelihood of identifiers whose label is clear,
-from counts over all documents. Each worker handles one slice of texts at a time.
+Weights and link strengths are learnt from identifiers whose label is clear, by
+counts over all documents. Each worker handles one slice of texts at a time.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ CORE = re.compile(r"[0-9A-Za-z_-]+")
 #: What follows a part that only names a value, as in `key=...` or `"key":...`.
 ASSIGNED = re.compile(r"[\"']?[:=]")
 INTRODUCED = re.compile(r"(?:token|key|secret|passw(?:or)?d|pwd)\W{0,4}\Z", re.IGNORECASE)
-#: Identifiers with fewer characters are public.
+#: What is assigned to a password or token is a secret, with or without digits.
+VALUE = r"[^\s\"'&,;<>]{5,}[0-9A-Za-z_=/+-]"
+ASSIGNED_SECRET = re.compile(rf"(?:secret|token|passw(?:or)?d|passphrase|pwd)[\"']?\s?[:=]\s?[\"']?({VALUE})", re.IGNORECASE)
+#: Other identifiers with fewer characters are public.
 SHORTEST = 8
-#: Weights before any evidence, by feature and learnt kind, then of agreeing neighbours and repeats.
+#: Weights before any evidence, by feature and learnt kind, then of agreeing neighbours and similar values.
 PRIOR = np.array([[2, -2, -2], [-1, -1, 4], [-1, 2, -2], [-1, 2, -1], [-1, 3, 0], [0, 1, -2], [1, -1, -1]], float)
 AGREEMENT = (0.3, 2.0)
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -74,9 +77,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 class Field(NamedTuple):
-    """The identifiers of some texts: row, start, end, feature bits and clear label (or -1); links between them."""
+    """The identifiers of some texts: feature bits and clear label (or -1) of each value; row, start, end, value and whether a pattern covers it of each place; links."""
 
     nodes: np.ndarray
+    places: np.ndarray
     neighbours: np.ndarray
     repeats: np.ndarray
 
@@ -88,37 +92,61 @@ def candidates(word: str) -> list[re.Match]:
     return [m for m, digit in parts if digit or m is longest]
 
 
+def identifier_places(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of all that may be an identifier, and whether its value is assigned to a secret's name somewhere in the text."""
+    assigned = {m.span(1) for m in ASSIGNED_SECRET.finditer(text)}
+    if assigned:
+        values = {text[start:end] for start, end in assigned}
+        assigned |= {m.span() for pattern in (CORE, re.compile(VALUE)) for m in pattern.finditer(text) if m[0] in values}
+    places = [(start, end, True) for start, end in assigned]
+    if DIGIT.search(text):
+        places += [(w.start() + c.start(), w.start() + c.end(), False) for w in IDENTIFIER.finditer(text) for c in candidates(w[0])]
+    found: list[tuple[int, int, bool]] = []
+    for place in sorted(places, key=lambda x: (x[0], -x[1], not x[2])):
+        if not found or place[1] > found[-1][1]:
+            found.append(place)
+    return found
+
+
 def identifiers(texts: list[str], patterns: list[list[tuple[int, int, int]]]) -> Field:
-    """The field over all identifiers. Repeats link each one to the last similar one: equal but for case, marks or the last two characters."""
-    nodes, neighbours, repeats = [], [], []
+    """The field over all identifiers. Values are equal but for case and marks; similar ones differ in the last two characters."""
+    nodes, places, neighbours, repeats = [], [], [], []
     for row, (text, spans) in enumerate(zip(texts, patterns, strict=True)):
-        if not DIGIT.search(text):
-            continue
-        seen: dict[str, int] = {}
-        last_end, taken = -1, iter([*spans, (len(text) + 1, 0, len(text) + 1)])
+        known: dict[str, int] = {}
+        similar: dict[str, int] = {}
+        last_end, last, taken = -9, -1, iter([*spans, (len(text) + 1, 0, len(text) + 1)])
         span = next(taken)
-        for word, core in ((w, c) for w in IDENTIFIER.finditer(text) for c in candidates(w[0])):
-            name = core[0].replace("-", "").replace("_", "").lower()
-            if len(name) < SHORTEST:
+        for start, end, assigned in identifier_places(text):
+            name = text[start:end].replace("-", "").replace("_", "").lower()
+            if len(name) < SHORTEST and not assigned:
                 continue
-            start, end = word.start() + core.start(), word.start() + core.end()
             while span[2] <= start:
                 span = next(taken)
             covered = span[1] if span[0] < end else -1
-            numeric, introduced = name.isdigit(), bool(INTRODUCED.search(text, max(0, start - 24), start))
-            long, hexadecimal = len(name) >= 14, not set(name) - set("0123456789abcdef")
-            bits = [True, numeric and 14 <= len(name) <= 19, not numeric and long, hexadecimal and not numeric and long, introduced, len(name) >= 32, not long]
-            label = 2 if covered == 2 else 0 if covered >= 0 or not long and not introduced else 1 if introduced and not numeric else -1
-            node = len(nodes)
-            nodes.append((row, start, end, sum(1 << i for i, x in enumerate(bits) if x), label, covered >= 0))
-            if last_end >= 0 and word.start() - last_end <= 1:
-                neighbours.append((node - 1, node))
-            last_end = word.end()
-            similar = {seen.get(name), seen.get(name[:-2])} - {None}
-            repeats += [(x, node) for x in similar]
-            seen[name] = seen[name[:-2]] = node
+            numeric, long = name.isdigit(), len(name) >= 14
+            introduced = assigned or bool(INTRODUCED.search(text, max(0, start - 24), start))
+            node = known.setdefault(name, len(nodes))
+            if node == len(nodes):
+                hexadecimal = not set(name) - set("0123456789abcdef")
+                bits = [True, numeric and 14 <= len(name) <= 19, not numeric and long, hexadecimal and not numeric and long, False, len(name) >= 32, not long]
+                nodes.append([sum(1 << i for i, x in enumerate(bits) if x), -1 if long and covered < 0 else 0])
+                repeats += [(x, node) for x in {known.get(name[:-2]), similar.get(name), similar.get(name[:-2])} - {None}]
+                similar[name[:-2]] = node
+            if introduced:
+                nodes[node][0] |= 1 << 4
+            # One clear place speaks for the value everywhere: an introduced secret before a card number before public.
+            if introduced and covered < 0 and (assigned or not numeric):
+                nodes[node][1] = 1
+            elif covered == 2 and nodes[node][1] != 1:
+                nodes[node][1] = 2
+            elif covered < 0 and long and nodes[node][1] == 0:
+                nodes[node][1] = -1
+            places.append((row, start, end, node, covered >= 0))
+            if 0 <= start - last_end <= 2 and last != node:
+                neighbours.append((last, node))
+            last_end, last = end, node
     shaped = lambda x, n: np.array(x, np.int64).reshape(-1, n)
-    return Field(shaped(nodes, 6), shaped(neighbours, 2), shaped(repeats, 2))
+    return Field(shaped(nodes, 2), shaped(places, 5), shaped(neighbours, 2), shaped(repeats, 2))
 
 
 def features(bits: np.ndarray) -> np.ndarray:
@@ -136,13 +164,23 @@ def fitted(bits: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int
     return weights
 
 
-def beliefs(field: Field, weights: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """The most likely label of every identifier, by loopy belief propagation over all links at once."""
-    own = features(field.nodes[:, 3]) @ weights
-    clear = field.nodes[:, 4] >= 0
-    own[clear] += 6 * np.eye(3)[field.nodes[clear, 4]]
+def link_strength(counts: np.ndarray, prior: float) -> float:
+    """How strongly linked values share a label, from how often clear labels meet (3 by 3) against chance, near the prior."""
+    total = counts.sum()
+    if not total:
+        return prior
+    agree, chance = np.trace(counts) / total, (counts.sum(0) * counts.sum(1)).sum() / total ** 2
+    odds = lambda p: np.log((total * p + 1) / (total * (1 - p) + 1))
+    return float(np.clip((100 * prior + total * (odds(agree) - odds(chance))) / (100 + total), 0, 3))
+
+
+def beliefs(field: Field, weights: np.ndarray, agreement: tuple[float, float] = AGREEMENT, rounds: int = 12) -> np.ndarray:
+    """The most likely label of every value, by loopy belief propagation over all links at once."""
+    own = features(field.nodes[:, 0]) @ weights
+    clear = field.nodes[:, 1] >= 0
+    own[clear] += 6 * np.eye(3)[field.nodes[clear, 1]]
     links = np.concatenate([field.neighbours, field.repeats])
-    strength = np.repeat(AGREEMENT, [len(field.neighbours), len(field.repeats)])
+    strength = np.repeat(agreement, [len(field.neighbours), len(field.repeats)])
     source, target = np.concatenate([links, links[:, ::-1]]).T
     strength = np.concatenate([strength, strength])[:, None, None] * np.eye(3)
     back = np.roll(np.arange(len(source)), len(links))
@@ -156,16 +194,24 @@ def beliefs(field: Field, weights: np.ndarray, rounds: int = 12) -> np.ndarray:
     return gathered().argmax(1)
 
 
-def learnt_weights(docs: DataFrame) -> np.ndarray:
-    """Weights from the clearly labelled identifiers of all documents; only counts of feature combinations travel."""
+def learnt_weights(docs: DataFrame) -> tuple[np.ndarray, tuple[float, float]]:
+    """Weights and link strengths from the clear identifiers of all documents; only counts of their combinations travel."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.slices(batches, "text"):
-            texts = batch.column("text").to_pylist()
-            nodes = identifiers(texts, [pattern_spans(x) for x in texts]).nodes
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[:, 3]), pa.array(nodes[:, 4])], ["bits", "label"])
-    rows = (docs.select("text").where(F.col("text").rlike("[0-9]")).mapInArrow(run, "bits long, label long")
-            .where("label >= 0").groupBy("bits", "label").count().orderBy("bits", "label").collect())
-    return fitted(*(np.array([r[k] for r in rows], np.int64) for k in range(3)))
+            texts = [x or "" for x in batch.column("text").to_pylist()]
+            field = identifiers(texts, [pattern_spans(x) for x in texts])
+            # A link is written as -1 or -2, by its kind, and three times one label plus the other.
+            pairs = [field.nodes[links, 1] for links in (field.neighbours, field.repeats)]
+            bits = [field.nodes[:, 0], *[np.full(len(x), -1 - k) for k, x in enumerate(pairs)]]
+            labels = [field.nodes[:, 1], *[np.where((x >= 0).all(1), 3 * x[:, 0] + x[:, 1], -1) for x in pairs]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bits)), pa.array(np.concatenate(labels))], ["bits", "label"])
+    rows = docs.select("text").mapInArrow(run, "bits long, label long").where("label >= 0").groupBy("bits", "label").count().orderBy("bits", "label").collect()
+    links = np.zeros((2, 9))
+    for bits, label, n in rows:
+        if bits < 0:
+            links[-1 - bits, label] = n
+    weights = fitted(*(np.array([r[k] for r in rows if r[0] >= 0], np.int64) for k in range(3)))
+    return weights, tuple(link_strength(x.reshape(3, 3), prior) for x, prior in zip(links, AGREEMENT, strict=True))
 
 
 def with_private_spans(docs: DataFrame) -> DataFrame:
@@ -175,7 +221,7 @@ def with_private_spans(docs: DataFrame) -> DataFrame:
     from the random field, which never touches a pattern's span. Null and empty
     texts have none. A column of the name `private` is replaced.
     """
-    weights = learnt_weights(docs)
+    weights, agreement = learnt_weights(docs)
     kinds = (*PATTERN_KINDS, *LEARNT_KINDS)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +229,10 @@ def with_private_spans(docs: DataFrame) -> DataFrame:
             texts = [x or "" for x in batch.column("text").to_pylist()]
             spans = [pattern_spans(x) for x in texts]
             field = identifiers(texts, spans)
-            for (row, start, end, _, _, covered), label in zip(field.nodes.tolist(), beliefs(field, weights).tolist(), strict=True):
-                if label and not covered:
-                    spans[row].append((start, len(PATTERN_KINDS) + label, end))
+            labels = beliefs(field, weights, agreement)
+            for row, start, end, node, covered in field.places.tolist():
+                if labels[node] and not covered:
+                    spans[row].append((start, len(PATTERN_KINDS) + int(labels[node]), end))
             found = [[{"kind": kinds[k], "start": start, "end": end} for start, k, end in sorted(x)] for x in spans]
             yield batch.set_column(batch.schema.get_field_index("private"), "private", pa.array(found, SPANS_ARROW))
     docs = docs.withColumn("private", F.lit(None).cast(SPANS))

@@ -1,8 +1,12 @@
 """Personal data search, on texts made up for the test; no name, number or key in it is real."""
 
+import os
 import random
 import re
 
+import numpy as np
+import pytest
+
 from chatfunnel.llm import private_data
 
 KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
@@ -61,6 +65,22 @@ def test_every_secret_of_a_word_is_found(spark):
         '{"token":"<secret>","refresh":"<secret>"}', "https://a.b/c?token=<secret>&key=<secret>", "password=<secret>", "aws_secret_access_key=<secret>"]
 
 
+@pytest.mark.parametrize("value", ["Qx7Lm2Rt9Zk4Wp8V", "correcthorsebatterystaple", "abc123", "Kd9/x+77fa=="])
+def test_every_repeat_of_a_secret_is_masked(spark, data_root, value):
+    """With the weights that real documents give, a password introduced once is masked wherever it returns."""
+    learnt = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    texts = {-n: f"password: {value}" + f" and then {value}, as said" * n for n in (1, 2, 5, 50)}
+    docs = learnt.unionByName(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in private_data.without_private_data(docs).where("doc_id < 0").collect()}
+    assert got == {i: x.replace(value, "<secret>") for i, x in texts.items()}
+
+
+def test_link_strength_follows_clear_labels():
+    assert private_data.link_strength(np.zeros((3, 3)), 2.0) == 2.0
+    assert private_data.link_strength(np.diag([500, 400, 100]), 0.3) > 2
+    assert private_data.link_strength(np.full((3, 3), 1000), 2.0) < 0.1
+
+
 def test_longest_part_without_a_digit_stays_a_candidate():
     held = lambda word: [m[0] for m in private_data.candidates(word)]
     assert held("K7MDENG/bPxRfiCYEXAMPLEKEY") == ["K7MDENG", "bPxRfiCYEXAMPLEKEY"]
@@ -68,7 +88,7 @@ def test_longest_part_without_a_digit_stays_a_candidate():
 
 
 def test_links_carry_labels():
-    text = f"{'ab12' * 5} x password: {'ab12' * 5}"
+    text = f"{'ab12' * 5} x password: {'ab12' * 4}ab99"
     field = private_data.identifiers([text], [[]])
     alone = field._replace(repeats=field.repeats[:0])
     weights = private_data.PRIOR.copy()
