@@ -46,18 +46,18 @@ def length_histogram(lengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r["longest"] for r in rows], np.int64), np.array([r["n"] for r in rows], np.int64)
 
 
-def packed(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65536, length: Column | None = None) -> DataFrame:
-    """doc_id, n_tokens, bucket, padded_length, batch and slot for every row of `docs`.
+def packed(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65536, length: Column | None = None, key: str = "doc_id") -> DataFrame:
+    """The key, n_tokens, bucket, padded_length, batch and slot for every row of `docs`.
 
     `length` counts a document's tokens; by default it estimates them from the
     text. Null and empty texts count as one token, the end mark. A batch is
     named by bucket and batch number; its rows times its padded length stay
     within `batch_tokens`, but for a single document that is longer by itself.
-    `slot` is the row's place in the batch. Ties in length follow doc_id.
+    `slot` is the row's place in the batch. Ties in length follow `key`.
     """
     length = F.regexp_count("text", F.lit(PIECES)) + 1 if length is None else length
-    sized = docs.select("doc_id", F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long").alias("n_tokens"))
-    placed = ranked(sized, "n_tokens", "doc_id").checkpoint()
+    sized = docs.select(key, F.greatest(F.coalesce(length, F.lit(1)), F.lit(1)).cast("long").alias("n_tokens"))
+    placed = ranked(sized, "n_tokens", key).checkpoint()
     bounds = bucket_bounds(*length_histogram(placed), buckets) or [1]
     bucket = sum(((F.col("n_tokens") > x).cast("int") for x in bounds), F.lit(0))
     placed = placed.withColumn("bucket", bucket)
@@ -66,7 +66,7 @@ def packed(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65536, length
     rows = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(batch_tokens) / F.col("padded_length")))
     place = F.col("rank") - F.col("head")
     return (placed.join(F.broadcast(heads), "bucket").withColumn("padded_length", padded)
-            .select("doc_id", "n_tokens", "bucket", "padded_length", F.floor(place / rows).alias("batch"), (place % rows).alias("slot")))
+            .select(key, "n_tokens", "bucket", "padded_length", F.floor(place / rows).alias("batch"), (place % rows).alias("slot")))
 
 
 def padded_batches(spark: SparkSession, base_dir: str) -> DataFrame:
