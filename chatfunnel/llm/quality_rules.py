@@ -61,25 +61,32 @@ def mean_ratio(hashes: Column, ratios: list[float]) -> Column:
     return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes) - 1)).otherwise(0.0)
 
 
+#: Texts with more words keep whole hashes when repeated windows are looked for.
+PACKED_WORDS = 1 << 14
+
+
 def repeated_words(hashes: Column) -> Column:
     """How many words lie in three-word windows that the text holds more than once.
 
-    The low bits of a window's hash make room for its place, so that sorting
-    plain numbers brings equal windows together. At least 40 bits stay for a
-    text of 16 million words, and 54 for one of a thousand.
+    In a text of up to `PACKED_WORDS` words the low bits of a window's hash make
+    room for its place, so that sorting plain numbers brings equal windows
+    together; 50 bits stay at least. Longer texts sort pairs of hash and place.
     """
     windows = F.slice(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))), 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
-    room = F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes)))).cast("long")
+    packed = lambda x: F.struct(x.bitwiseAND(-PACKED_WORDS).alias("hash"), x.bitwiseAND(PACKED_WORDS - 1).alias("place"))
 
-    def covered(placed: Column, room: Column) -> Column:
-        same = lambda x, k: x.bitwiseXOR(F.get(placed, k)).between(0, room - 1)
-        again = F.filter(placed, lambda x, k: F.coalesce(same(x, k + 1), F.lit(False)) | F.coalesce(same(x, k - 1), F.lit(False)))
-        places = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(room - 1)))
+    def covered(placed: Column, pair) -> Column:
+        same = lambda x, k: F.coalesce(pair(x)["hash"] == pair(F.get(placed, k))["hash"], F.lit(False))
+        again = F.filter(placed, lambda x, k: same(x, k + 1) | same(x, k - 1))
+        places = F.sort_array(F.transform(again, lambda x: pair(x)["place"]))
         return _one(places, lambda at: F.aggregate(F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3)))), F.lit(0).cast("long"), lambda n, x: n + x))
 
     def counted(windows: Column) -> Column:
-        placed = lambda room: F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(-room).bitwiseOR(i)))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_one(room, lambda r: _one(placed(r), lambda x: covered(x, r))))
+        numbers = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(-PACKED_WORDS).bitwiseOR(i)))
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place"))))
+        return (F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0)
+                .when(F.size(windows) <= PACKED_WORDS, _one(numbers, lambda x: covered(x, packed)))
+                .otherwise(_one(pairs, lambda x: covered(x, lambda y: y))))
 
     return _one(windows, counted)
 

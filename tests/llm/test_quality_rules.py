@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from chatfunnel.llm import quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -19,7 +21,9 @@ def brute(text):
             n < 50 or 100 * len(again) > 50 * n)
 
 
-def test_measures_match_brute_force(spark):
+@pytest.mark.parametrize("packed_words", [1 << 14, 4])
+def test_measures_match_brute_force(spark, monkeypatch, packed_words):
+    monkeypatch.setattr(quality_rules, "PACKED_WORDS", packed_words)
     random.seed(8)
     pick = lambda k: random.choice([" ", "\n", " \t", "\n\n"]).join(random.choices(["a", "b", "né", "#x|", "\xa0", "𝒳y"], k=k))
     rows = [(i, pick(random.randrange(120))) for i in range(80)]
@@ -31,6 +35,12 @@ def test_measures_match_brute_force(spark):
     assert sorted(got, key=repr) == sorted(((i, *brute(t)) for i, t in rows), key=repr)
 
 
+def test_long_text_with_one_repeated_window(spark):
+    text = "one two three " + " ".join(map(str, range(300_000))) + " one two three"
+    row = quality_rules.judged(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([], "doc_id long")).first()
+    assert row.quality.n_repeat_words == 6
+
+
 def test_score_tells_trusted_style_from_junk(spark):
     random.seed(9)
     words = [f"w{i}" for i in range(200)]
