@@ -468,6 +468,12 @@ def incremental_monthly_metrics(spark: SparkSession, base_dir: str) -> DataFrame
     return incremental.run(_t(spark, base_dir), root, CFG)
 
 
+def incremental_monthly_metrics_all_tenants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tenant's calendar built batch by batch in a fresh folder, to refresh all accounts daily."""
+    root = run_folder(spark, "incremental-monthly-metrics-all-tenants")
+    return incremental.run(_t(spark, base_dir), root, CFG, all_tenants=True)
+
+
 def report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the tenant's four reports as tables in a fresh folder; one row per table."""
     root = run_folder(spark, "report-bundle")

@@ -1,4 +1,4 @@
-"""The monthly activity calendar of one tenant, maintained batch by batch.
+"""The monthly activity calendar, of one tenant or of all, maintained batch by batch.
 
 New chat messages and bookings arrive as batches of one ``created_at``
 calendar day; rows without ``created_at`` form one last batch. Each batch is
@@ -10,10 +10,16 @@ old message text:
 * bot bookings are kept as ``(appointment_id, lead_id, created_at)``.
 
 A lead or booking counts in a cell of the calendar from the first batch on in
-which it qualifies. One pass over the stored rows finds these first batches,
-and running sums of their counts give the report after every batch. The
-blacklist is applied in that pass, from the rule tables as they are then, so a
-rule reaches months and batches already processed.
+which it qualifies. With all tenants, a booking counts for each tenant its lead
+writes to, from the batch on in which both are known. One pass over the stored
+rows finds these first batches, and running sums of their counts give the report
+after every batch. The blacklist is applied in that pass, from the rule tables
+as they are then, so a rule reaches months and batches already processed.
+
+Every finished batch leaves a record of its rows: how many there were, and the
+sum of the hashes of their ids. A batch whose rows no longer fit its record has
+got late rows. It is reduced anew and replaces what was stored, so its rows
+count once however often that happens.
 
 Layout below ``root`` (a folder on storage the whole cluster shares):
 
@@ -22,11 +28,12 @@ Layout below ``root`` (a folder on storage the whole cluster shares):
 ``blocked/``
     lead ids blacklisted by some rule, rewritten at every start;
 ``calendars/``
-    the calendar after each batch under the current rules, rewritten at every start;
+    the calendars to be published, rewritten at every start;
 ``progress/``
-    the calendar as published after each finished batch, one small append per
-    batch in day order. A restart resumes at the first batch missing here, so
-    no batch is counted twice or skipped.
+    the calendar as published after each batch together with the batch's record,
+    appended in day order, a month of days at once while there is a backlog; late
+    rows of all finished batches come first, as one batch. A restart resumes at the first batch without a record, so no batch is
+    counted twice or skipped.
 """
 
 from __future__ import annotations
@@ -45,7 +52,9 @@ from ..sources.tables import Tables
 
 # Name of the last batch, holding the rows with no created_at.
 UNDATED = "undated"
-STATE = ("kind STRING, lead_id BIGINT, month DATE, conv BOOLEAN, conv_r BOOLEAN, bot BOOLEAN, "
+# A backlog publishes the calendars and records of so many batches in one write.
+PUBLISHED_AT_ONCE = 30
+STATE = ("kind STRING, tenant_id BIGINT, lead_id BIGINT, month DATE, conv BOOLEAN, conv_r BOOLEAN, bot BOOLEAN, "
          "bot_r BOOLEAN, men BOOLEAN, men_r BOOLEAN, appointment_id BIGINT, "
          "created_at TIMESTAMP_NTZ, batch STRING")
 
@@ -55,20 +64,16 @@ def batch_key(day: date | None) -> str:
     return UNDATED if day is None else "d" + day.strftime("%Y%m%d")
 
 
-def batch_days(messages: DataFrame, appointments: DataFrame) -> list[date | None]:
-    """Every ``created_at`` day of either table in order, then ``None`` if some row lacks one.
+def batch_records(messages: DataFrame, appointments: DataFrame) -> dict[date | None, tuple[int, int]]:
+    """For every ``created_at`` day in order, then None for rows without one: number of rows and sum of id hashes.
 
-    The list has one entry per calendar day with data, so it stays small
-    whatever the row counts.
+    There is one entry per calendar day with data, so it stays small whatever the row counts.
     """
-    days = (messages.select(F.to_date("created_at").alias("d"))
-            .unionByName(appointments.select(F.to_date("created_at").alias("d")))
-            .distinct().collect())
-    found = [r["d"] for r in days]
-    ordered: list[date | None] = sorted(d for d in found if d is not None)
-    if any(d is None for d in found):
-        ordered.append(None)
-    return ordered
+    def ids(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(F.to_date("created_at").alias("day"), F.xxhash64(F.lit(key), key, "lead_id").alias("id"))
+    rows = (ids(messages, "message_id").unionByName(ids(appointments, "appointment_id")).groupBy("day")
+            .agg(F.count("*").alias("n"), F.sum(F.col("id") % (1 << 31)).alias("ids")).collect())
+    return {r["day"]: (r["n"], r["ids"]) for r in sorted(rows, key=lambda r: (r["day"] is None, r["day"] or date.min))}
 
 
 def _in_batches(days: list[date | None]) -> Column:
@@ -83,22 +88,24 @@ def _in_batches(days: list[date | None]) -> Column:
     return found
 
 
-def batch_rows(t: Tables, days: list[date | None], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+def batch_rows(t: Tables, days: list[date | None], cfg: FunnelConfig = DEFAULT_CONFIG,
+               tenant_id: int | None = None) -> DataFrame:
     """The reduced calendar rows of some batches: ``kind`` 'm' lead-month flags, 'b' bookings."""
     batch = F.coalesce(F.date_format("created_at", "'d'yyyyMMdd"), F.lit(UNDATED))
     wanted = batch.isin([batch_key(d) for d in days])
     classified = funnel.classify_messages(t.messages.filter(_in_batches(days)), t.projects,
-                                          cfg.tenant_id, cfg)
+                                          tenant_id, cfg)
     months = (calendar.lead_month_flags(classified.filter(wanted).withColumn("batch", batch),
-                                        ["batch"], cfg).withColumn("kind", F.lit("m")))
+                                        ["batch", "tenant_id"], cfg).withColumn("kind", F.lit("m")))
     books = (calendar.tenant_bookings(t.appointments.filter(_in_batches(days)), cfg)
              .filter(wanted).withColumn("batch", batch).withColumn("kind", F.lit("b")))
     return months.unionByName(books, allowMissingColumns=True)
 
 
-def _memberships(state: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    """From which batch on a lead or booking counts: sort_order, cell, key, lead_id, batch_no."""
-    firsts = state.filter("kind = 'm'").groupBy("lead_id", "month").agg(
+def _memberships(state: DataFrame, group: list[str], cfg: FunnelConfig) -> DataFrame:
+    """From which batch on a lead or booking counts: group, sort_order, cell, key, lead_id, batch_no."""
+    chats = state.filter("kind = 'm'")
+    firsts = chats.groupBy(*group, "lead_id", "month").agg(
         *[F.min(F.when(F.col(c), F.col("batch_no"))).alias(c) for c in calendar.LEAD_MONTH_FLAGS])
 
     def together(flag: str) -> Column:
@@ -114,34 +121,45 @@ def _memberships(state: DataFrame, cfg: FunnelConfig) -> DataFrame:
                 for name, since in zip(names, (first, recent, first))]
 
     firsts = firsts.withColumn("both", together("men")).withColumn("both_r", together("men_r"))
-    messages = firsts.select(F.inline(F.array(*[
+    messages = firsts.select(*group, F.inline(F.array(*[
         x for order, flag in calendar.MESSAGE_METRICS.items()
         for x in cells(order, "lead_id", F.col("month"), F.col(flag), F.col(f"{flag}_r"))])))
+    bookings = state.filter("kind = 'b'").select("lead_id", "appointment_id", "created_at", "batch_no")
+    if group:
+        # A lead that writes to a tenant only later takes its earlier bookings there.
+        tenants = chats.groupBy(*group, "lead_id").agg(F.min("batch_no").alias("known"))
+        bookings = bookings.join(tenants, "lead_id").withColumn("batch_no", F.greatest("batch_no", "known"))
     number, made = F.col("batch_no"), F.col("created_at")
     recent = F.when(made >= calendar.cutoff(cfg), number)
-    bookings = state.filter("kind = 'b'").select(F.inline(F.array(
+    bookings = bookings.select(*group, F.inline(F.array(
         *cells(5, "appointment_id", month_of(made), number, recent),
         *cells(6, "lead_id", month_of(made), number, recent))))
     return (messages.unionByName(bookings)
             .filter(F.col("batch_no").isNotNull() & F.col("cell").isin(calendar.cell_names(cfg)))
-            .groupBy("sort_order", "cell", "key", "lead_id").agg(F.min("batch_no").alias("batch_no")))
+            .groupBy(*group, "sort_order", "cell", "key", "lead_id").agg(F.min("batch_no").alias("batch_no")))
+
 
+def calendars(state: DataFrame, batches: DataFrame, first: int, last: int, blocked: DataFrame,
+              group: list[str], cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The calendars after the batches number ``first`` to ``last``, from the stored rows of all.
 
-def calendars(state: DataFrame, batches: DataFrame, blocked: DataFrame,
-              cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The calendar after each of ``batches`` (batch_no, batch), from the stored rows of all."""
+    ``batches`` has batch_no and batch. A metric appears once it counts anything.
+    """
     names = calendar.cell_names(cfg)
-    members = _memberships(state.join(F.broadcast(batches), "batch"), cfg)
-    added = (members.join(blocked, "lead_id", "left_anti").groupBy("batch_no", "sort_order")
+    members = _memberships(state.join(F.broadcast(batches), "batch"), group, cfg)
+    # What was counted before the first calendar goes into it at once.
+    added = (members.join(blocked, "lead_id", "left_anti")
+             .groupBy(*group, "sort_order", F.greatest("batch_no", F.lit(first)).alias("batch_no"))
              .agg(*[F.count_if(F.col("cell") == c).alias(c) for c in names]))
-    metrics = F.array(*[F.struct(F.lit(order).alias("sort_order"), F.lit(label).alias("metric"))
-                        for order, label in calendar.METRICS])
-    # One row per batch and metric: a window over the days of one metric stays small.
-    so_far = Window.partitionBy("sort_order").orderBy("batch_no")
-    return (batches.select("batch_no", "batch", F.inline(metrics))
-            .join(added, ["batch_no", "sort_order"], "left")
-            .select("batch_no", "batch", "sort_order", "metric",
-                    *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names]))
+    rows = (added.groupBy(*group, "sort_order").agg(F.min("batch_no").alias("since"))
+            .select(*group, "sort_order", F.explode(F.sequence("since", F.lit(last))).alias("batch_no")))
+    # One row per batch for each metric: a window over the days of one metric stays small.
+    so_far = Window.partitionBy(*group, "sort_order").orderBy("batch_no")
+    label = F.create_map(*[F.lit(x) for pair in calendar.METRICS for x in pair])
+    return (rows.join(added, [*group, "sort_order", "batch_no"], "left")
+            .select("batch_no", *group, "sort_order", label[F.col("sort_order")].alias("metric"),
+                    *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names])
+            .filter(F.col("lifetime") > 0))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -151,47 +169,65 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def finished_batches(spark: SparkSession, root: str) -> list[str]:
-    """Keys of the batches recorded as finished, in the order they were run."""
+def finished_batches(spark: SparkSession, root: str) -> dict[str, tuple[int, int]]:
+    """The record of each finished batch, in the order they were first run."""
     progress = _read_or_none(spark, os.path.join(root, "progress"))
     if progress is None:
-        return []
-    rows = progress.select("batch_no", "batch").distinct().orderBy("batch_no").collect()
-    return [r["batch"] for r in rows]
+        return {}
+    rows = (progress.filter("batch is not null").groupBy("batch")
+            .agg(F.min("published").alias("first"), F.max_by(F.struct("n", "ids"), "published").alias("record"))
+            .orderBy("first", "batch").collect())
+    return {r["batch"]: tuple(r["record"]) for r in rows}
 
 
 def run(t: Tables, root: str, cfg: FunnelConfig = DEFAULT_CONFIG,
-        max_batches: int | None = None) -> DataFrame:
+        max_batches: int | None = None, all_tenants: bool = False) -> DataFrame:
     """Process the batches not yet finished below ``root``; return the latest report.
 
-    ``max_batches`` stops after that many batches of this call, as a planned
-    stop would; calling again resumes at the next batch. Rerunning after the
-    last batch reads no new rows, but applies the exclusion rules as they are now.
+    ``max_batches`` stops after that many new batches of this call, as a planned
+    stop would; calling again resumes at the next batch. Rows that arrived late
+    in finished batches are always counted first. Rerunning after the last batch
+    reads no old text, but applies the exclusion rules as they are now. With
+    ``all_tenants`` the report has the calendar of every tenant.
 
     All pending batches are reduced by one Spark job that writes one folder per
     day, so a long backfill costs little more than a single day. Reports and
-    progress then advance batch by batch in day order.
+    progress then advance in day order.
     """
     spark = t.spark
+    group = ["tenant_id"] if all_tenants else []
     state_dir, blocked_dir, calendars_dir, progress_dir = (
         os.path.join(root, x) for x in ("state", "blocked", "calendars", "progress"))
     exclusions.blocked_lead_ids(t.blocked_leads, t.lead_reviews, t.prospects,
                                 t.phone_rules).write.mode("overwrite").parquet(blocked_dir)
 
     done = finished_batches(spark, root)
-    todo = [d for d in batch_days(t.messages, t.appointments) if batch_key(d) not in done]
-    todo = todo[:max_batches]
-    if todo:
-        (batch_rows(t, todo, cfg).repartition("batch").write.partitionBy("batch").mode("overwrite")
+    records = batch_records(t.messages, t.appointments)
+    new = [d for d in records if batch_key(d) not in done][:max_batches]
+    late = [d for d, record in records.items() if done.get(batch_key(d), record) != record]
+    if new or late:
+        (batch_rows(t, late + new, cfg, None if all_tenants else cfg.tenant_id)
+         .repartition("batch").write.partitionBy("batch").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(state_dir))
-    keys = done + [batch_key(d) for d in todo]
+    keys = [*done, *map(batch_key, new)]
+    if not keys:
+        state = spark.createDataFrame([], STATE)
+        return calendars(state, spark.createDataFrame([], "batch_no INT, batch STRING"), 1, 1,
+                         spark.read.parquet(blocked_dir), group, cfg).drop("batch_no")
     batches = spark.createDataFrame(list(enumerate(keys, 1)), "batch_no INT, batch STRING")
-    state = (spark.read.schema(STATE).parquet(state_dir) if keys
-             else spark.createDataFrame([], STATE))
-    (calendars(state, batches, spark.read.parquet(blocked_dir), cfg)
-     .coalesce(1).write.mode("overwrite").parquet(calendars_dir))
+    (calendars(spark.read.schema(STATE).parquet(state_dir), batches, max(1, len(done)), len(keys),
+               spark.read.parquet(blocked_dir), group, cfg)
+     .write.mode("overwrite").parquet(calendars_dir))
     found = spark.read.parquet(calendars_dir)
-    for number in range(len(done) + 1, len(keys) + 1):
-        found.filter(F.col("batch_no") == number).write.mode("append").parquet(progress_dir)
-    return (found.filter((F.col("batch_no") == len(keys)) & (F.col("lifetime") > 0))
-            .select("sort_order", "metric", *calendar.cell_names(cfg)))
+    # Each publication holds the calendar after it and the records of the batches it finished.
+    steps = ([(len(done), late)] if late else []) + [(len(done) + k, [d]) for k, d in enumerate(new, 1)]
+    published = spark.read.parquet(progress_dir).agg(F.max("published")).first()[0] if done else 0
+    steps = [(number, *step) for number, step in enumerate(steps, published + 1)]
+    for at in range(0, len(steps), PUBLISHED_AT_ONCE):
+        some = steps[at:at + PUBLISHED_AT_ONCE]
+        numbers = spark.createDataFrame([(n, batch_no) for n, batch_no, _ in some], "published INT, batch_no INT")
+        finished = spark.createDataFrame([(n, batch_key(d), *records[d]) for n, _, days in some for d in days],
+                                         "published INT, batch STRING, n BIGINT, ids BIGINT")
+        (found.join(F.broadcast(numbers), "batch_no").unionByName(finished, allowMissingColumns=True)
+         .coalesce(1).write.mode("append").parquet(progress_dir))
+    return found.filter(F.col("batch_no") == len(keys)).drop("batch_no")

@@ -5,6 +5,8 @@ import shutil
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from chatfunnel.plans import incremental, reports
 from chatfunnel.sources import schemas
 from chatfunnel.sources.tables import load_tables
@@ -40,10 +42,10 @@ APPOINTMENTS = [
 PROJECTS = [(1, 8, "Torre Azul", 1, None, datetime(2025, 1, 1))]
 
 
-def _write_tables(spark, folder, blocked):
+def _write_tables(spark, folder, blocked, messages=MESSAGES, appointments=APPOINTMENTS):
     tables = {
-        "messages": (MESSAGES, schemas.MESSAGES),
-        "appointments": (APPOINTMENTS, schemas.APPOINTMENTS),
+        "messages": (messages, schemas.MESSAGES),
+        "appointments": (appointments, schemas.APPOINTMENTS),
         "projects": (PROJECTS, schemas.PROJECTS),
         "prospects": ([(1, 102, "+5215550001"), (2, 100, None)], schemas.PROSPECTS),
         "blocked_leads": ([(b, "spam") for b in blocked], schemas.BLOCKED_LEADS),
@@ -67,7 +69,7 @@ def test_stop_resume_and_late_rule(spark):
         root = os.path.join(scratch, "state")
 
         t = load_tables(spark, first)
-        assert incremental.batch_days(t.messages, t.appointments)[-1] is None
+        assert list(incremental.batch_records(t.messages, t.appointments))[-1] is None
         partial = incremental.run(t, root, max_batches=2)
         assert len(incremental.finished_batches(spark, root)) == 2
         assert _rows(partial) != _rows(reports.monthly_bot_metrics(t))
@@ -101,3 +103,24 @@ def test_uninterrupted_run_matches(spark):
         assert got == _rows(reports.monthly_bot_metrics(t))
     finally:
         shutil.rmtree(scratch)
+
+
+@pytest.mark.parametrize("all_tenants", [False, True])
+def test_late_rows_count_once(spark, tmp_path, all_tenants):
+    """Late rows of a finished day, later rows without a date, and a booking whose lead writes to a second tenant later."""
+    report = reports.all_tenant_monthly_metrics if all_tenants else reports.monthly_bot_metrics
+    late = [(20, 106, 8, "torre azul", "lead", None, _d(1), _d(1)), (21, 107, 8, "hola", "lead", None, _d(2), None),
+            (22, 106, 8, "claro", "bot", None, _d(1), _d(4)), (23, 103, 9, "hola", "lead", None, _d(9), _d(9))]
+    steps = [MESSAGES, MESSAGES + late + late[:1]]
+    for k, messages in enumerate(steps):
+        _write_tables(spark, str(tmp_path / str(k)), [104], messages, APPOINTMENTS[:4 + k])
+        t = load_tables(spark, str(tmp_path / str(k)))
+        for _ in range(1 + k):
+            got = incremental.run(t, str(tmp_path / "state"), all_tenants=all_tenants)
+            want = report(t)
+            assert got.columns == want.columns and _rows(got) == _rows(want), k
+
+
+def test_no_rows_at_all(spark, tmp_path):
+    _write_tables(spark, str(tmp_path / "t"), [], [], [])
+    assert incremental.run(load_tables(spark, str(tmp_path / "t")), str(tmp_path / "state")).count() == 0
