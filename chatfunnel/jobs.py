@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG as CFG
 from .operators import (activity, bookings, calendar, catalogue, economics, exclusions, forecast,
-                        linking, mentions, messages as msg)
+                        journey, linking, mentions, messages as msg)
 from .plans import bundle, incremental, models, reports
 from .session import run_folder
 from .sources.tables import Tables, load_tables
@@ -302,6 +302,25 @@ def bot_reply_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.bot_reply_latency(_t(spark, base_dir).messages, CFG)
 
 
+def ordered_lead_journey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant: leads that reach conversation, bot, project mention and booking in that order, and how fast."""
+    t = _t(spark, base_dir)
+    return journey.ordered_lead_journey(t.messages, t.appointments, t.projects,
+                                        reports.tenant_blacklist(t, None), CFG)
+
+
+def follow_up_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each tenant's clean leads that still wait for an answer, longest wait first."""
+    t = _t(spark, base_dir)
+    return journey.follow_up_queue(t.messages, t.appointments, reports.tenant_blacklist(t, None), CFG)
+
+
+def related_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each project, the tenant's other projects that the same leads ask about."""
+    t = _t(spark, base_dir)
+    return journey.related_projects(t.messages, t.projects, reports.tenant_blacklist(t, None), CFG)
+
+
 def rolling_active_leads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tenant and day: distinct conversation leads over the trailing 30 days."""
     return activity.rolling_active_leads(_t(spark, base_dir).messages, 30)

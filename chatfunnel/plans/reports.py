@@ -188,11 +188,12 @@ def ad_observed_period(t: Tables, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFra
     agg = ads.agg(F.count_distinct("lead_id").alias("leads"), F.min("event_at").alias("first"))
     micros = F.timestamp_diff("MICROSECOND", F.col("first"), ts_literal(cfg.as_of))
     hour, day = 3_600_000_000, 86_400_000_000
+    # Whole days and hours round down; before the first ad all of them are negative.
+    whole = lambda x, unit: F.call_function("div", x - F.pmod(x, F.lit(unit)), F.lit(unit)).cast("int")
     return agg.select(
         F.lit("Observed Period").alias("metric"), F.col("leads").cast("bigint").alias("leads"),
-        F.call_function("div", micros - F.pmod(micros, F.lit(day)), F.lit(day)).cast("int").alias("days"),
-        F.call_function("div", F.pmod(micros, F.lit(day)), F.lit(hour)).cast("int").alias("hours"),
-        rounded_ratio(F.col("leads"), micros, scale=day).alias("leads_per_day"))
+        whole(micros, day).alias("days"), whole(micros % day, hour).alias("hours"),
+        (rounded_ratio(F.col("leads"), F.abs(micros), scale=day) * F.signum(micros)).alias("leads_per_day"))
 
 
 # Period funnel ---------------------------------------------------------------------------

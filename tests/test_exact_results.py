@@ -1,6 +1,6 @@
 """Results worked out by hand, on rows made up for the test."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -34,6 +34,12 @@ def test_observed_period_counts_whole_days(spark):
     assert (found.leads, found.days, found.hours, found.leads_per_day) == (2, 29, 23, 0.1)
 
 
+def test_observed_period_before_the_first_ad(spark):
+    first = DEFAULT_CONFIG.as_of + timedelta(hours=1)
+    found = ad_observed_period(SimpleNamespace(messages=messages(spark, [(1, first), (2, first)]))).first()
+    assert (found.leads, found.days, found.hours, found.leads_per_day) == (2, -1, -1, -48.0)
+
+
 def test_month_with_only_blacklisted_leads_stays(spark):
     rows = messages(spark, [(1, datetime(2026, 1, 5)), (2, datetime(2026, 2, 5)), (3, datetime(2026, 2, 6))])
     booked = spark.createDataFrame([(1, 2, "assistant", datetime(2026, 2, 7)), (2, 1, "assistant", datetime(2026, 1, 7))],
