@@ -10,14 +10,16 @@ a key that cannot be skewed, and then aggregate with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions.text import has_content, is_sender, matches
 from ..functions.timecols import event_time, month_of
+from ..session import ensure_checkpoint_dir
 from .bookings import bot_appointments
 from .messages import distinct_messages
+from .places import exact_medians
 
 BUCKET_SECONDS = 3600
 
@@ -123,13 +125,19 @@ def bot_reply_latency(messages: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
                .withColumn("reply_us", F.coalesce("next_bot_us", "after_bucket_us"))
                .withColumn("latency", (F.col("reply_us") - F.col("us")).cast("double")
                            / F.lit(1_000_000.0)))
-    return (replies.groupBy("tenant_id", month_of(F.col("sent_at")).alias("month"))
-            .agg(F.count("*").alias("inbound"), F.count("reply_us").alias("replied"),
-                 F.count_if(F.col("latency") <= F.lit(3600.0)).alias("replied_1h"),
-                 F.median("latency").alias("median_latency"))
-            .select("tenant_id", "month", F.col("inbound").cast("bigint"),
-                    F.col("replied").cast("bigint"), F.col("replied_1h").cast("bigint"),
-                    F.col("median_latency").cast("double")))
+    # One row per latency: the counts and the median both come from these.
+    ensure_checkpoint_dir(messages.sparkSession)
+    month = ["tenant_id", "month"]
+    latencies = (replies.groupBy("tenant_id", month_of(F.col("sent_at")).alias("month"), "latency")
+                 .agg(F.count("*").alias("times")).checkpoint())
+
+    def counted(where) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("times"))), F.lit(0)).cast("bigint")
+    return (latencies.groupBy(*month)
+            .agg(counted(F.lit(True)).alias("inbound"), counted(F.col("latency").isNotNull()).alias("replied"),
+                 counted(F.col("latency") <= F.lit(3600.0)).alias("replied_1h"))
+            .join(exact_medians(latencies, month, "latency", "times"), month, "left")
+            .select(*month, "inbound", "replied", "replied_1h", F.col("median").alias("median_latency")))
 
 
 def rolling_active_leads(messages: DataFrame, days: int = 30) -> DataFrame:

@@ -29,9 +29,12 @@ def with_running_total(rows: DataFrame, group: list[str], order: list[str], weig
             .withColumn("upto", F.col("upto") + F.col("earlier")).drop("part", "earlier"))
 
 
-def exact_medians(rows: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Per group with a value: ``median``, the mean of the two middle values for an even count."""
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("n"))
+def exact_medians(rows: DataFrame, group: list[str], value: str, times: str | None = None) -> DataFrame:
+    """Per group with a value: ``median``, the mean of the two middle values for an even count.
+
+    A row counts once, or as often as the column ``times`` says.
+    """
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.sum(F.col(times) if times else F.lit(1)).alias("n"))
     placed = with_running_total(counts, group, [value], "n")
     totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
     middles = F.explode(F.array(F.floor((F.col("total") + 1) / 2), F.floor((F.col("total") + 2) / 2)))

@@ -220,8 +220,9 @@ def _period_flags(t: Tables, cfg: FunnelConfig, tenant_id: int | None,
         booked = funnel.windowed(bookings, F.col("created_at"), t0)
         starts = None
     else:
-        starts = (funnel.ad_rows(t.messages, cfg).groupBy("tenant_id")
-                  .agg(F.min("event_at").alias("t0")).filter(F.col("t0").isNotNull()))
+        # A tenant whose ad messages all lack a time has an empty window, and eight zeros.
+        starts = (msg.ad_messages(t.messages, cfg).groupBy("tenant_id")
+                  .agg(F.min(event_time(F.col("sent_at"), F.col("created_at"))).alias("t0")))
         in_window = classified.join(starts, "tenant_id").filter(F.col("event_at") >= F.col("t0"))
         ad_leads = (funnel.ad_rows(t.messages, cfg).join(starts, "tenant_id")
                     .filter(F.col("event_at") >= F.col("t0"))

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatfunnel.functions.numeric import rounded_ratio
+from chatfunnel.operators.activity import bot_reply_latency
 from chatfunnel.operators.economics import tenant_month_rates
 from chatfunnel.operators.forecast import lead_volume_forecast
 from chatfunnel.operators.linking import phone_linked_leads
 from chatfunnel.config import DEFAULT_CONFIG
-from chatfunnel.plans.reports import ad_observed_period
+from chatfunnel.plans.reports import ad_observed_period, all_tenant_period_funnels
+from chatfunnel.sources import schemas
+from chatfunnel.sources.tables import load_tables
 
 MESSAGES = ("message_id long, lead_id long, tenant_id long, content string, sender_type string, origin string, "
             "sent_at timestamp_ntz, created_at timestamp_ntz")
@@ -61,3 +64,20 @@ def test_long_phone_chains_are_one_group(spark):
     rows.append((9999, 500, "99988888888"))
     got = phone_linked_leads(spark.createDataFrame(rows, "prospect_id long, lead_id long, phone string")).collect()
     assert {tuple(r) for r in got} == {(i, 1, 300) for i in order} | {(500, 500, 1)}
+
+
+def test_reply_latency(spark):
+    """Lead messages of two leads: replies after 2 s, 4 s and 2 hours, one without a reply, and a copy."""
+    said = [(1, 1, "lead", 0), (2, 1, "bot", 2), (3, 2, " Lead", 0), (3, 2, " Lead", 0), (4, 2, "bot", 4), (5, 1, "lead", 10), (6, 1, "BOT ", 7210), (7, 2, "lead", 20)]
+    rows = [(i, lead, 8, "x", who, None, datetime(2026, 3, 1, 23, 30) + timedelta(seconds=s), None) for i, lead, who, s in said]
+    assert [tuple(r) for r in bot_reply_latency(spark.createDataFrame(rows, MESSAGES)).collect()] == [(8, date(2026, 3, 1), 4, 3, 2, 4.0)]
+
+
+def test_tenant_whose_ads_have_no_time_gets_zeros(spark, tmp_path):
+    none = {"appointments": schemas.APPOINTMENTS, "prospects": schemas.PROSPECTS, "projects": schemas.PROJECTS,
+            "blocked_leads": schemas.BLOCKED_LEADS, "lead_reviews": schemas.LEAD_REVIEWS, "phone_rules": schemas.PHONE_RULES}
+    for name, schema in none.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    messages(spark, [(1, None)]).write.parquet(str(tmp_path / "messages.parquet"))
+    got = all_tenant_period_funnels(load_tables(spark, str(tmp_path))).collect()
+    assert sorted((r.tenant_id, r.sort_order, r.n) for r in got) == [(8, k, 0) for k in range(1, 9)]
