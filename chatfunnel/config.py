@@ -9,7 +9,7 @@ trailing window and a fixed reporting clock of 2026-07-01 00:00.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from fractions import Fraction
 
@@ -46,6 +46,10 @@ class FunnelConfig:
         """Output column names of the calendar months, e.g. ``m_2026_01``."""
         return [f"m_{m.year:04d}_{m.month:02d}" for m in self.months]
 
+    def at_present(self) -> FunnelConfig:
+        """The same parameters with the clock set to now, once for a whole run."""
+        return replace(self, as_of=datetime.now())
+
     @property
     def threshold_fraction(self) -> Fraction:
         return Fraction(self.similarity_threshold).limit_denominator(10_000)

@@ -181,3 +181,32 @@ def break_even_lead_volume(projection: DataFrame, rates: DataFrame, sales: DataF
                         F.when(c("gain_per_lead") > 0,
                                safe_divide(c("service_fee"), c("gain_per_lead"))))
             .select("account_id", "month", "gain_per_lead", "break_even_leads"))
+
+
+#: The figures of the value presentation, and whether they rest on the assumed size of a sale or bookings per sale.
+FIGURES = {
+    "hours_saved": False, "hourly": False, "time_value": False, "time_coverage": False, "margin": False,
+    "leads": False, "booked": False, "appt_rate": False, "marketing": False, "appts": False, "service_fee": False,
+    "net_per_sale": True, "sale_coverage": True, "leads_for_sale": True, "sales": True, "gain": True,
+    "net_before_fee": True, "net_after_fee": True,
+}
+
+
+def value_figures(value: DataFrame, margin: DataFrame, sales: DataFrame, rates: DataFrame, progress: DataFrame,
+                  projection: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per account, month and figure, for months with saved time or first-sale progress.
+
+    The arguments are the results of this module's functions; a figure whose
+    source has no row for the account and month is null.
+    """
+    month, year = ["account_id", "month"], ["account_id", "year"]
+    wide = (value.join(progress.select(*month, "leads_for_sale"), month, "full")
+            .withColumn("year", F.year("month"))
+            .join(margin.select(*year, "margin"), year, "left")
+            .join(sales.select(*year, "net_per_sale", "sale_coverage"), year, "left")
+            .join(rates.withColumnRenamed("tenant_id", "account_id"), month, "left")
+            .join(projection, month, "left")
+            .join(accounts.select("account_id", "service_fee"), "account_id", "left"))
+    return wide.select(*month, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("figure"), F.col(name).cast("double").alias("value"), F.lit(assumed).alias("assumed"))
+        for name, assumed in FIGURES.items()])))
