@@ -1,7 +1,8 @@
 """Loading raw CRM files into typed, de-duplicated tables.
 
-Raw files are read with the declared schema of their table (a file that lacks
-a required column is rejected before anything is written), copies are dropped
+Every raw file is checked against the declared schema of its table: a file that
+lacks a required column is rejected before anything is written, and files may
+differ in column order, types and extra columns. Copies are dropped
 by the table's id and the result is written below the cluster's shared work
 folder. Values are kept exactly as read: no trimming, re-casing or Unicode
 normalisation; rows with missing leads, blank text or missing times stay, since
@@ -14,6 +15,10 @@ evenly whatever the skew of tenants or leads.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +32,36 @@ TABLE_KEYS = {"messages": "message_id", "appointments": "appointment_id",
               "prospects": "prospect_id"}
 
 
+def files_by_schema(raw: DataFrame, readers: int = 16) -> dict[str, list[str]]:
+    """The files below ``raw`` grouped by their own schema, as JSON.
+
+    Spark tasks read the file footers, ``readers`` files at a time; no data is read.
+    """
+    files = sorted(unquote(f) for f in raw.inputFiles())
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(readers) as pool:
+        for file, schema in zip(files, pool.map(lambda f: raw.sparkSession.read.parquet(f).schema.json(), files), strict=True):
+            groups[schema].append(file)
+    return groups
+
+
 def read_raw(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """Raw files of ``table`` conformed to its declared schema (missing columns rejected)."""
-    raw = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
-    return conform(raw, TABLE_SCHEMAS[table], table)
+    """Raw files of ``table``, each conformed to its declared schema (missing columns rejected).
+
+    Columns that only the folders' names hold, as in ``tenant_id=8``, count as present
+    (if the files differ, only below a single path).
+    """
+    roots = [paths] if isinstance(paths, str) else paths
+    raw = spark.read.parquet(*roots)
+    groups = files_by_schema(raw)
+    if len(groups) < 2:
+        return conform(raw, TABLE_SCHEMAS[table], table)
+
+    def read(files: list[str]) -> DataFrame:
+        in_folders = len(roots) == 1 and "=" in files[0]
+        return (spark.read.option("basePath", roots[0]) if in_folders else spark.read).parquet(*files)
+    return reduce(DataFrame.unionByName, [
+        conform(read(files), TABLE_SCHEMAS[table], f"{table}, {files[0]}") for files in groups.values()])
 
 
 def dedupe(df: DataFrame, table: str) -> DataFrame:
