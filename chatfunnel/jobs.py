@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_CONFIG as CFG, FunnelConfig
-from .operators import (activity, attribution, bookings, calendar, catalogue, economics, exclusions, forecast,
+from .operators import (activity, attribution, bookings, calendar, catalogue, chat_texts, economics, exclusions, forecast,
                         journey, linking, mentions, messages as msg)
 from .plans import bundle, incremental, models, reports
 from .plans.published import publish
@@ -486,6 +486,19 @@ def ad_return(spark: SparkSession, base_dir: str, cfg: FunnelConfig = CFG) -> Da
     return attribution.ad_return(t.messages, t.appointments, reports.tenant_blacklist(t, None), t.accounts, _sales(t), cfg)
 
 
+# Texts -------------------------------------------------------------------------------------
+
+def chat_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chats of leads that agreed to it, as training text without their names, addresses and numbers."""
+    t = _t(spark, base_dir)
+    return chat_texts.chat_corpus(t.messages, t.contact_messages, t.lead_profiles)
+
+
+def lead_question_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What leads ask about, per tenant and month."""
+    return chat_texts.lead_question_topics(_t(spark, base_dir).messages)
+
+
 # Loading and merging -----------------------------------------------------------------------
 
 def ingest_messages(spark: SparkSession, base_dir: str) -> DataFrame:

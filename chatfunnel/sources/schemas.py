@@ -32,6 +32,7 @@ ACCOUNTS = _schema(("account_id", L), *[(c, D) for c in (
 REVENUE = _schema(("entry_id", L), ("account_id", L), ("year", I), ("amount", T.DecimalType(18, 2)))
 ACTIVITY = _schema(("entry_id", L), ("account_id", L), ("month", T.DateType()), ("kind", S),
                    ("hours", T.DecimalType(18, 4)))
+LEAD_PROFILES = _schema(("profile_id", L), ("lead_id", L), ("full_name", S), ("training_use", B))
 FX_RATES = _schema(("currency", S), ("rate", D))
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -46,6 +47,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "revenue": REVENUE,
     "activity": ACTIVITY,
     "fx_rates": FX_RATES,
+    "contact_messages": MESSAGES,
+    "lead_profiles": LEAD_PROFILES,
 }
 
 # Columns a reader insists on; optional columns (free-text reasons and
