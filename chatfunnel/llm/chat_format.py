@@ -1,9 +1,9 @@
 r"""Training text from chats of any layout.
 
 Records come as JSON in many layouts: prompt and completion, instruction, input
-and output, or lists of messages. A fingerprint, the hash of a record's nested
-field paths, selects a declarative mapping that turns the record into turns of
-role and text.
+and output, or lists of messages. A fingerprint, the hash of those of a record's
+nested field paths that some layout knows, selects a declarative mapping that
+turns the record into turns of role and text. Further fields do not matter.
 
 Each turn is then written between control strings, with the place of the text
 that the loss counts. Control strings inside texts get a backslash after `<`,
@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def field_paths(value: object, at: str = "") -> set[str]:
-    """The paths of all fields below a value; items of a list share one path."""
-    if isinstance(value, dict):
-        return set().union(*(field_paths(v, f"{at}.{k}") for k, v in value.items())) if value else {at}
-    if isinstance(value, list):
-        return set().union(*(field_paths(v, f"{at}[]") for v in value)) if value else {f"{at}[]"}
-    return {at}
+def field_paths(record: object) -> set[str]:
+    """The paths of a record's fields and of the fields in its lists; items of a list share one path."""
+    found = set()
+    for name, value in record.items() if isinstance(record, dict) else ():
+        found.add(f".{name}")
+        for item in value if isinstance(value, list) else ():
+            found.update(f".{name}[].{k}" for k in item) if isinstance(item, dict) else found.add(f".{name}[]")
+    return found
 
 
 def fingerprint(paths: Iterable[str]) -> str:
@@ -49,25 +50,52 @@ LAYOUTS = {
     "instruction with input": ([".instruction", ".input", ".output"], "", [("user", "instruction"), ("user", "input"), ("assistant", "output")]),
     "question": ([".system", ".question", ".response"], "", [("system", "system"), ("user", "question"), ("assistant", "response")]),
 }
-MAPPINGS = {fingerprint(paths): (name, turns, fields) for name, (paths, turns, fields) in LAYOUTS.items()}
-#: What other layouts call the roles.
+KNOWN = {path for paths, _, _ in LAYOUTS.values() for path in paths}
+#: What other layouts call the roles; those of plain turns stay as they are.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: The layout of each fingerprint seen so far: the one that uses most of its paths, or none.
+MAPPINGS: dict[str, str | None] = {}
+
+
+def layout_of(record: object) -> str | None:
+    """The name of a record's layout, looked up by its fingerprint."""
+    paths = field_paths(record) & KNOWN
+    key = fingerprint(paths)
+    if key not in MAPPINGS:
+        fitting = [name for name, (needed, _, _) in LAYOUTS.items() if paths.issuperset(needed)]
+        MAPPINGS[key] = max(fitting, key=lambda name: len(LAYOUTS[name][0]), default=None)
+    return MAPPINGS[key]
+
+
+def as_text(value: object) -> str:
+    """A field as text: nothing for null, JSON for what is no string, and U+FFFD for halves of surrogate pairs."""
+    if value is None:
+        return ""
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def record_turns(record: str | None) -> tuple[str | None, list[tuple[str, str]]]:
-    """The name of a record's layout and its turns as (role, text); no name if it is not valid or not known."""
+    """The name of a record's layout and its turns as (role, text); no name if it is not valid or not known.
+
+    A turn without one of its fields has an empty one. A list with something
+    else than turns in it makes the record invalid.
+    """
     try:
         value = json.loads(record or "")
-    except ValueError:
+        name = layout_of(value)
+        _, turns, fields = LAYOUTS.get(name, ([], "", []))
+        items = value[turns] if turns else [value]
+        if name is None or not all(isinstance(item, dict) for item in items):
+            return None, []
+        found = []
+        for item in items:
+            for role, field in fields:
+                role = as_text(item.get(role[1:])) if role[0] == "." else role
+                found.append((role if name == "turn" else ROLES.get(role, role), as_text(item.get(field))))
+        return name, found
+    except (ValueError, RecursionError):  # broken JSON, or nested too deeply to be a chat
         return None, []
-    name, turns, fields = MAPPINGS.get(fingerprint(field_paths(value)), (None, "", []))
-    found = []
-    for item in (value[turns] if turns else [value]) if name else []:
-        for role, field in fields:
-            role = item[role[1:]] if role[0] == "." else role
-            text = item[field]
-            found.append((ROLES.get(role, role) or "", "" if text is None else str(text)))
-    return name, found
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ usual benchmark is one block.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ from chatfunnel.llm import hashing
 LETTERS = hashing.alphabet((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 #: Text bytes of the items that are looked up at once.
 BLOCK_BYTES = 32 << 20
+#: Pairs of a word's place and an item's window that are compared at once.
+PIECE = 1 << 19
 OVERLAP = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
@@ -96,21 +99,30 @@ def _marked(windows: Windows, counts: np.ndarray, vocabulary: np.ndarray):
             words = hashing.find_words(batch.column("text"), LETTERS, lower=True)
             hashes = words.hashes()
             places, token = found_in(tokens, hashes)
+            hits = [np.zeros((0, 4), np.int64)]
+            # A common word leads to many windows at each of its places, so these are compared in pieces of bounded size.
             ends = np.cumsum(sizes[token])
-            entry = order[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes[token] - begins[token], sizes[token])]
-            place = np.repeat(places, sizes[token])
-            rows = np.searchsorted(words.first, place, "right") - 1
-            starts = place - offset[entry]
-            stops = starts + windows.lengths[entry]
-            fits = np.flatnonzero((starts >= words.first[rows]) & (stops <= words.first[rows + 1]))
-            for k, base in enumerate(hashing.BASES):
-                fits = fits[hashing.run_hashes(hashes, starts[fits], stops[fits], base) == windows.keys[entry[fits], k]]
+            cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, PIECE)))
+            for low, high in pairwise([*cuts.tolist(), len(places)]):
+                size = sizes[token[low:high]]
+                upto = np.cumsum(size)
+                entry = order[np.arange(upto[-1]) - np.repeat(upto - size - begins[token[low:high]], size)]
+                place = np.repeat(places[low:high], size)
+                rows = np.searchsorted(words.first, place, "right") - 1
+                starts = place - offset[entry]
+                stops = starts + windows.lengths[entry]
+                fits = np.flatnonzero((starts >= words.first[rows]) & (stops <= words.first[rows + 1]))
+                for k, base in enumerate(hashing.BASES):
+                    fits = fits[hashing.run_hashes(hashes, starts[fits], stops[fits], base) == windows.keys[entry[fits], k]]
+                first = words.first[rows[fits]]
+                hits.append(np.stack([rows[fits], starts[fits] - first, stops[fits] - first, entry[fits]], 1))
+            hits = np.concatenate(hits)
             overlaps = [{"n_words": n, "spans": [], "items": []} for n in np.diff(words.first).tolist()]
             for old, new in zip(batch.column("overlap").to_pylist(), overlaps, strict=True):
                 new.update({k: old[k] for k in ("spans", "items")} if old else {})
-            first = words.first[rows[fits]]
-            for row, start, stop, window in zip(rows[fits].tolist(), (starts[fits] - first).tolist(), (stops[fits] - first).tolist(), entry[fits].tolist(), strict=True):
+            for row, start, stop in hits[:, :3].tolist():
                 overlaps[row]["spans"].append({"start": start, "end": stop})
+            for row, window in np.unique(hits[:, [0, 3]], axis=0).tolist():
                 overlaps[row]["items"] += windows.items[window]
             for x in overlaps:
                 x["spans"], x["items"] = joined(x["spans"]), sorted(set(x["items"]))

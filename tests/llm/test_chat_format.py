@@ -39,3 +39,29 @@ def test_layouts_lead_to_the_same_turns(spark):
     for r in chat_format.canonical_turns(table).orderBy("conv_id", "part").collect():
         got.setdefault(r.conv_id, []).append((r.role, r.text))
     assert got == {i: [("user", "a"), ("assistant", "b")] if i < 4 else [(None, None)] for i in range(9)}
+
+
+def test_further_fields_do_not_matter():
+    for name, (paths, turns, _) in chat_format.LAYOUTS.items():
+        fields = {p.rsplit(".", 1)[1]: "x" for p in paths}
+        record = {turns: [fields | {"name": "n"}, fields]} if turns else fields
+        want = chat_format.record_turns(json.dumps(record))
+        assert want[0] == name and want[1]
+        assert chat_format.record_turns(json.dumps(record | {"id": 5, "category": ["a", {"text": 1}], "meta": {"role": "x"}})) == want
+    assert chat_format.record_turns('{"prompt": "a", "completion": "b", "text": "ab"}') == ("completion", [("user", "a"), ("assistant", "b")])
+
+
+def test_odd_records_are_read_or_reported(spark):
+    records = {
+        '{"messages": [{"role": "assistant"}, {"role": "user", "content": "a"}]}': [("assistant", ""), ("user", "a")],
+        '{"messages": [{"role": 7, "content": [1, "é"]}]}': [("7", '[1, "é"]')],
+        '{"role": "user", "text": "a\\ud800b"}': [("user", "a\ufffdb")],
+        '{"role": "bot", "text": "a"}': [("bot", "a")], '{"from": "bot"}': [(None, None)],
+        '{"messages": ["a", {"role": "user", "content": "a"}]}': [(None, None)], '{"messages": {"role": "user", "content": "a"}}': [(None, None)],
+        '{"role": "user", "text": ' + "[" * 200_000 + "]" * 200_000 + "}": [(None, None)],
+    }
+    table = spark.createDataFrame(list(enumerate(records)), "conv_id long, record string").selectExpr("conv_id", "0L as turn", "record")
+    got = {}
+    for r in chat_format.canonical_turns(table).orderBy("conv_id", "part").collect():
+        got.setdefault(r.conv_id, []).append((r.role, r.text))
+    assert got == dict(enumerate(records.values()))

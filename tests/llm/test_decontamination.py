@@ -54,6 +54,11 @@ def test_blocks_give_the_same_result(spark, monkeypatch):
     check(spark, *some_rows(), 4)
 
 
+def test_comparing_in_pieces_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 7)
+    check(spark, *some_rows(), 4)
+
+
 def test_empty_tables(spark):
     docs, items = some_rows()
     check(spark, docs, [], 4)
