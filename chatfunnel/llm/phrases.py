@@ -91,6 +91,8 @@ def levels(langs: pa.DictionaryArray, texts: pa.Array, known: np.ndarray | None,
     for size in range(2, LONGEST + 1):
         level = found[-1]
         able, was_able = (holds(x, level.hashes) if x is not None else np.full(len(level.lang), default) for x, default in ((known, True), (before, False)))
+        # A bit can be set by another phrase, so a phrase was extended before only if its own parts were known then, too.
+        was_able &= level.old
         at = np.flatnonzero(goes_on)
         at = at[able[phrase[at]] & able[phrase[at + 1]]]
         places, keys = distinct(phrase[at] << 32 | phrase[at + 1])

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatfunnel.llm import phrases
@@ -50,6 +52,20 @@ def test_matches_a_plain_count(spark, monkeypatch, rows, sample):
     assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 10, 40, 50))
 
 
+def test_a_shared_bit_does_not_hide_a_phrase():
+    def bitmap(*found):
+        bits = np.zeros(1 << phrases.BITS, bool)
+        for level in found:
+            bits[level.hashes & np.uint64((1 << phrases.BITS) - 1)] = True
+        return np.packbits(bits, bitorder="little")
+    texts = pa.array(["en"]).dictionary_encode(), pa.array(["one two three"])
+    words, pairs, _ = phrases.levels(*texts, None, None)[1]
+    # Other phrases had set the pairs' bits before any of the words was known, so nothing longer was counted then.
+    known, before = bitmap(words, pairs), bitmap(pairs)
+    assert not phrases.levels(*texts, known, before)[1][2].old.any()
+    assert phrases.levels(*texts, known, known)[1][2].old.all()
+
+
 def test_long_texts_are_cut_between_pieces(monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 10)
     for text in ("a b. c d e f g h i j k l. m", "no end at all in this text", "x.y.z.a.b.c.d.e.f", "", ".", "a b c d e f g h."):
