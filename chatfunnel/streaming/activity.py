@@ -4,9 +4,12 @@ The chat log is read as a file stream, oldest file first. Counts must stay
 exact when a row arrives days after it was sent, so no watermark drops late
 rows: the state keeps every message id seen (for de-duplication) and one
 running aggregate per key. Spark spreads that state over the cluster by key
-hash; for very large logs run the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk
-rather than in executor memory.
+hash, and the RocksDB state store keeps it on local disk, with a bounded share
+of each executor's memory.
+
+Every micro-batch opens and commits the state of all partitions, which costs the
+same for one row as for a million. So a batch takes files up to a number of
+bytes, not a number of files, and a log of many small files needs few batches.
 
 Each micro-batch's updated rows are written to ``<out>/<name>/batch=<id>``;
 rewriting a batch after a restart replaces the same folder, so the sink is
@@ -28,10 +31,17 @@ from ..session import run_folder
 from ..sources.schemas import MESSAGES
 
 
-def message_stream(spark: SparkSession, base_dir: str, files_per_batch: int = 1) -> DataFrame:
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def message_stream(spark: SparkSession, base_dir: str, batch_bytes: int = 512 << 20) -> DataFrame:
     """``<base_dir>/messages.parquet`` (a file or a folder of parts) as a typed stream."""
     path = os.path.join(base_dir, "messages.parquet")
-    reader = (spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", files_per_batch))
+    reader = (spark.readStream.schema(MESSAGES).option("maxBytesPerTrigger", batch_bytes))
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(fs_path).isDirectory():
@@ -48,9 +58,18 @@ def _sink(out: str, name: str):
 
 def run_to_end(df: DataFrame, out: str, name: str, checkpoint: str) -> None:
     """Run ``df`` in update mode over every file available now, then stop."""
-    query = (df.writeStream.outputMode("update").foreachBatch(_sink(out, name))
-             .option("checkpointLocation", os.path.join(checkpoint, name))
-             .trigger(availableNow=True).start())
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        # A query keeps the settings that it started with.
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        query = (df.writeStream.outputMode("update").foreachBatch(_sink(out, name))
+                 .option("checkpointLocation", os.path.join(checkpoint, name))
+                 .trigger(availableNow=True).start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
