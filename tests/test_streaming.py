@@ -34,3 +34,11 @@ def test_small_files_share_a_batch_of_daily_activity(spark, log, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
     found = activity.stream_tenant_daily_activity(spark, log).orderBy("day").collect()
     assert [tuple(r) for r in found] == [(1, DAY.date(), 1, 1, 0), (1, DAY.date() + dt.timedelta(days=1), 2, 2, 1)]
+
+
+def test_small_files_share_a_batch_of_first_ads(spark, log, tmp_path):
+    assert batches(activity.first_ad_stream(activity.message_stream(spark, log)), tmp_path, "one") == 1
+    assert batches(activity.first_ad_stream(activity.message_stream(spark, log, 1)), tmp_path, "each") == 3
+    for name in ("one", "each"):
+        firsts = activity.latest_rows(spark, str(tmp_path / "out"), name, ["tenant_id", "lead_id"])
+        assert sorted(map(tuple, firsts.collect())) == [(1, 7, DAY), (1, 8, DAY + dt.timedelta(days=1))]
