@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FunnelConfig
 from ..functions.text import is_sender, normalized_sender
 from ..functions.timecols import ts_literal
+from ..session import ensure_checkpoint_dir
 from .bookings import bot_appointments
-from .mentions import mention_pair_rows
+from .catalogue import active_projects
+from .mentions import TEXT_KEYS, matched_texts, mention_pair_rows, with_text_keys
 from .messages import conversation_events
 from .places import exact_medians, with_running_total
 
@@ -21,6 +23,19 @@ def _clean(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(verdicts.filter("is_blacklisted").select("lead_id"), "lead_id", "left_anti")
 
 
+def first_booking_since(named: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``at_4``: a lead's earliest booking at or after ``at_3``, for each tenant where there is one.
+
+    A lead's bookings hold for all its tenants. Both are put into one order of time
+    and read once, latest first, so that no booking is paired with every tenant.
+    """
+    events = named.select("lead_id", "tenant_id", F.col("at_3").alias("at"), F.lit(None).cast("timestamp_ntz").alias("booked")).unionByName(
+        bookings.select("lead_id", F.lit(None).cast("bigint").alias("tenant_id"), F.col("created_at").alias("at"), F.col("created_at").alias("booked")).distinct())
+    # The default frame includes rows of the same time.
+    since = Window.partitionBy("lead_id").orderBy(F.desc("at"))
+    return events.withColumn("at_4", F.min("booked").over(since)).filter("tenant_id is not null and at_4 is not null").select(*LEAD, "at_4")
+
+
 def ordered_lead_journey(messages: DataFrame, appointments: DataFrame, projects: DataFrame,
                          verdicts: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per tenant, the clean leads that reach each of four steps in order, and the time it takes.
@@ -35,11 +50,15 @@ def ordered_lead_journey(messages: DataFrame, appointments: DataFrame, projects:
         F.min("sent_at").alias("at_1"),
         F.min(F.when(is_sender(F.col("sender_type"), cfg.bot_sender), F.col("sent_at"))).alias("at_2"))
     bot = steps.filter("at_2 is not null").select(*LEAD, "at_2")
-    named = (mention_pair_rows(messages, projects, cfg).select(*LEAD, F.col("sent_at").alias("at"))
+    # Which projects a message names does not matter here, so it stays one row however many they are.
+    matched = matched_texts(conversation_events(messages, None), active_projects(projects, None), cfg)
+    named = (with_text_keys(talks).join(matched, TEXT_KEYS, "left_semi").select(*LEAD, F.col("sent_at").alias("at"))
              .join(bot, LEAD).filter("at >= at_2").groupBy(*LEAD).agg(F.min("at").alias("at_3")))
-    booked = (bot_appointments(appointments, cfg).select("lead_id", F.col("created_at").alias("at"))
-              .join(named, "lead_id").filter("at >= at_3").groupBy(*LEAD).agg(F.min("at").alias("at_4")))
-    rows = steps.join(named, LEAD, "left").join(booked, LEAD, "left").select("tenant_id", F.inline(F.array(*[
+    booked = first_booking_since(named, bot_appointments(appointments, cfg))
+    # Several counts follow; the search for mentions must not run again for each.
+    ensure_checkpoint_dir(messages.sparkSession)
+    reached = steps.join(named, LEAD, "left").join(booked, LEAD, "left").checkpoint()
+    rows = reached.select("tenant_id", F.inline(F.array(*[
         F.struct(F.lit(k).alias("step"), F.col(f"at_{k}").isNotNull().alias("reached"),
                  (F.timestamp_diff("MICROSECOND", F.col(f"at_{k - 1}"), F.col(f"at_{k}")) if k > 1
                   else F.lit(None).cast("bigint")).alias("taken")) for k in range(1, 5)])))

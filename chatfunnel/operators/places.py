@@ -36,7 +36,7 @@ def exact_medians(rows: DataFrame, group: list[str], value: str, times: str | No
     """
     counts = rows.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.sum(F.col(times) if times else F.lit(1)).alias("n"))
     placed = with_running_total(counts, group, [value], "n")
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
+    totals = placed.groupBy(*group).agg(F.sum("n").alias("total"))
     middles = F.explode(F.array(F.floor((F.col("total") + 1) / 2), F.floor((F.col("total") + 2) / 2)))
     holds = (F.col("middle") <= F.col("upto")) & (F.col("middle") > F.col("upto") - F.col("n"))
     return (placed.join(totals, group).select("*", middles.alias("middle")).filter(holds)

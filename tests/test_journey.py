@@ -37,6 +37,19 @@ def test_ordered_journey(spark):
     assert [tuple(r) for r in got] == [(8, 1, 5, None, None), (8, 2, 3, 0.6, 2.0), (8, 3, 1, 1 / 3, 1.0), (8, 4, 1, 1.0, 6.0)]
 
 
+def test_journey_searches_mentions_once(spark, capsys):
+    messages, projects, booked, verdicts = tables(spark)
+    journey.ordered_lead_journey(messages, booked, projects, verdicts).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
+def test_first_booking_of_a_lead_with_several_tenants(spark):
+    named = spark.createDataFrame([(1, 8, at(3)), (2, 8, at(5)), (3, 8, at(9)), (1, 9, at(1))], "tenant_id long, lead_id long, at_3 timestamp_ntz")
+    bookings = spark.createDataFrame([(8, at(2)), (8, at(5)), (8, at(5)), (8, at(7)), (9, at(0))], "lead_id long, created_at timestamp_ntz")
+    got = journey.first_booking_since(named, bookings).orderBy("tenant_id").collect()
+    assert [tuple(r) for r in got] == [(1, 8, at(5)), (2, 8, at(5))]
+
+
 def test_follow_up_queue(spark):
     messages, _, booked, verdicts = tables(spark)
     got = journey.follow_up_queue(messages, booked, verdicts).orderBy("position").collect()
