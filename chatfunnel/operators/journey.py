@@ -98,7 +98,9 @@ def related_projects(messages: DataFrame, projects: DataFrame, verdicts: DataFra
     second, and another the second without the first. So the messages that name
     both are counted per lead and pair, and both projects must have more than those.
     """
-    named = _clean(mention_pair_rows(messages, projects, cfg).select(*LEAD, "message_id", "project_id"), verdicts)
+    # Three counts follow; the search for mentions must not run again for each.
+    ensure_checkpoint_dir(messages.sparkSession)
+    named = _clean(mention_pair_rows(messages, projects, cfg).select(*LEAD, "message_id", "project_id"), verdicts).checkpoint()
     asked = named.groupBy(*LEAD, "project_id").agg(F.count("*").alias("n"))
     # A lead's projects are part of one tenant's catalogue, so these lists stay short.
     held = asked.groupBy(*LEAD).agg(F.collect_list(F.struct("project_id", "n")).alias("asked"))

@@ -68,3 +68,9 @@ def test_exact_medians(spark):
     rows = [(random.choice("aab"), random.choice([1, 2, 3, 50, 700, random.randrange(900)])) for _ in range(501)] + [("c", None), ("d", 4), ("d", 5)]
     got = exact_medians(spark.createDataFrame(rows, "g string, x long").repartition(5), ["g"], "x").collect()
     assert {r.g: r.median for r in got} == {g: statistics.median(x for k, x in rows if k == g) for g in "abd"}
+
+
+def test_related_projects_searches_mentions_once(spark, capsys):
+    messages, projects, _, verdicts = tables(spark)
+    journey.related_projects(messages, projects, verdicts).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
