@@ -28,13 +28,18 @@ def _micros(ts: str):
     return F.unix_micros(F.col(ts).cast("timestamp"))
 
 
-def _timeline(messages: DataFrame) -> DataFrame:
-    """One row per message_id with a lead and a sent time, bucketed by hour."""
-    return (distinct_messages(messages)
+def _timeline(messages: DataFrame, **flags: Column) -> DataFrame:
+    """One row per message_id with a lead and a sent time: that time in microseconds, and ``flags``.
+
+    Texts are reduced to flags before copies are dropped: rows of fixed width need
+    no sort for that, and take far less memory.
+    """
+    rows = messages.select("message_id", "tenant_id", "lead_id", "sent_at",
+                           *[flag.alias(name) for name, flag in flags.items()])
+    return (distinct_messages(rows)
             .filter(F.col("lead_id").isNotNull() & F.col("sent_at").isNotNull())
             .withColumn("us", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00")
-                                               .cast("timestamp_ntz"), F.col("sent_at")))
-            .withColumn("bucket", F.floor(F.col("us") / F.lit(BUCKET_SECONDS * 1_000_000))))
+                                               .cast("timestamp_ntz"), F.col("sent_at"))))
 
 
 def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800,
@@ -42,58 +47,28 @@ def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800,
     """Sessions per (tenant, lead): a new session starts after more than ``gap_seconds``
     of silence; equal times stay together.
 
-    Sessions are found inside each lead-hour, then the first session of a bucket
-    is chained to the last session of the previous bucket when the gap between
-    them is small enough. Since the bucket is longer than the gap, only adjacent
-    non-empty buckets can chain.
+    Time is cut into spans no longer than the gap, so all messages of a lead in one
+    span belong to one session and are summed up without being sorted. Only these
+    sums are put in order per lead, to find the silences between them.
     """
-    if gap_seconds * 1_000_000 >= BUCKET_SECONDS * 1_000_000:
-        raise ValueError("the session gap must be shorter than the time bucket")
     gap = gap_seconds * 1_000_000
-    rows = _timeline(messages).select(
-        "tenant_id", "lead_id", "bucket", "us", "sent_at",
-        is_sender(F.col("sender_type"), cfg.bot_sender).alias("is_bot"),
-        matches(F.col("origin"), cfg.origin_pattern).alias("is_ad"))
     lead = ["tenant_id", "lead_id"]
-    in_bucket = Window.partitionBy(*lead, "bucket").orderBy("us")
-    rows = rows.withColumn("prev_us", F.lag("us").over(in_bucket))
-    rows = rows.withColumn("starts", F.col("prev_us").isNull()
-                           | (F.col("us") - F.col("prev_us") > F.lit(gap)))
-    rows = rows.withColumn("local", F.sum(F.col("starts").cast("int")).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local = rows.groupBy(*lead, "bucket", "local").agg(
-        F.min("us").alias("start_us"), F.max("us").alias("end_us"),
-        F.min("sent_at").alias("start_at"), F.max("sent_at").alias("end_at"),
-        F.count("*").alias("messages"), F.count_if("is_bot").alias("bot_messages"),
-        F.bool_or("is_ad").alias("from_ad"))
-    buckets = local.groupBy(*lead, "bucket").agg(
-        F.count("*").alias("n_local"),
-        F.min("start_us").alias("first_us"), F.max("end_us").alias("last_us"),
-        F.min_by("start_at", "start_us").alias("first_start_at"),
-        F.max_by("start_at", "start_us").alias("last_start_at"))
-    by_bucket = Window.partitionBy(*lead).orderBy("bucket")
-    buckets = buckets.withColumn(
-        "continues", F.coalesce(F.col("first_us") - F.lag("last_us").over(by_bucket)
-                                <= F.lit(gap), F.lit(False)))
-    # The start of the session that is open at the end of each bucket: it restarts in
-    # a bucket with several sessions or no link backwards, else it is carried forward.
-    resets = (F.col("n_local") > 1) | ~F.col("continues")
-    reset_value = F.when(F.col("n_local") > 1, F.col("last_start_at")).otherwise(
-        F.col("first_start_at"))
-    buckets = buckets.withColumn("tail_start", F.last(F.when(resets, reset_value), True).over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = buckets.withColumn("head_start", F.when(
-        F.col("continues"), F.lag("tail_start").over(by_bucket)).otherwise(
-        F.col("first_start_at")))
-    sessions = (local.join(buckets.select(*lead, "bucket", "head_start"), [*lead, "bucket"])
-                .withColumn("session_start", F.when(F.col("local") == 1, F.col("head_start"))
-                            .otherwise(F.col("start_at"))))
-    return sessions.groupBy(*lead, "session_start").agg(
-        F.max("end_at").alias("session_end"),
-        F.sum("messages").cast("bigint").alias("messages"),
-        F.sum("bot_messages").cast("bigint").alias("bot_messages"),
-        F.bool_or("from_ad").alias("from_ad")).select(
-        *lead, "session_start", "session_end", "messages", "bot_messages", "from_ad")
+    spans = (_timeline(messages, is_bot=is_sender(F.col("sender_type"), cfg.bot_sender),
+                       is_ad=matches(F.col("origin"), cfg.origin_pattern))
+             .groupBy(*lead, (F.col("us") - F.pmod("us", F.lit(gap + 1))).alias("span"))
+             .agg(F.min("sent_at").alias("start_at"), F.max("sent_at").alias("end_at"),
+                  F.count("*").alias("messages"), F.count_if("is_bot").alias("bot_messages"),
+                  F.bool_or("is_ad").alias("from_ad")))
+    by_time = Window.partitionBy(*lead).orderBy("span")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("end_at").over(by_time), F.col("start_at"))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (spans.withColumn("starts", F.coalesce(silence > F.lit(gap), F.lit(True)))
+            .withColumn("session_start", F.last(F.when(F.col("starts"), F.col("start_at")), True).over(so_far))
+            .groupBy(*lead, "session_start")
+            .agg(F.max("end_at").alias("session_end"),
+                 F.sum("messages").cast("bigint").alias("messages"),
+                 F.sum("bot_messages").cast("bigint").alias("bot_messages"),
+                 F.bool_or("from_ad").alias("from_ad")))
 
 
 def bot_reply_latency(messages: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -105,10 +80,9 @@ def bot_reply_latency(messages: DataFrame, cfg: FunnelConfig = DEFAULT_CONFIG) -
     the first later bucket that has a bot message.
     """
     lead = ["tenant_id", "lead_id"]
-    rows = _timeline(messages).select(
-        *lead, "bucket", "us", "sent_at",
-        is_sender(F.col("sender_type"), cfg.lead_sender).alias("is_in"),
-        is_sender(F.col("sender_type"), cfg.bot_sender).alias("is_bot"))
+    rows = (_timeline(messages, is_in=is_sender(F.col("sender_type"), cfg.lead_sender),
+                      is_bot=is_sender(F.col("sender_type"), cfg.bot_sender))
+            .withColumn("bucket", F.floor(F.col("us") / F.lit(BUCKET_SECONDS * 1_000_000))))
     later_in_bucket = (Window.partitionBy(*lead, "bucket").orderBy("us")
                        .rangeBetween(1, Window.unboundedFollowing))
     rows = rows.withColumn("next_bot_us", F.min(F.when(F.col("is_bot"), F.col("us")))
