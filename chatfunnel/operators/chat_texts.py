@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import has_content, normalized_sender
 from ..functions.timecols import event_time, month_of
-from ..session import ensure_checkpoint_dir
+from ..session import broadcast_if_small, ensure_checkpoint_dir
 from .messages import distinct_messages
 
 # A letter with the marks that belong to it, so that accents stored as marks of their own do not split a word.
@@ -66,14 +66,20 @@ def chat_corpus(messages: DataFrame, contact_messages: DataFrame, profiles: Data
             .select(F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns")))
 
 
-def _clauses(messages: DataFrame) -> DataFrame:
-    """What leads wrote, cut at punctuation: one row per clause, with its distinct words of three letters and more."""
-    words = F.filter(F.regexp_extract_all(F.lower("clause"), F.lit(f"({LETTERS})"), 1), lambda w: F.length(w) >= 3)
+def _clauses(messages: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
+    """What leads wrote, cut at punctuation: one row per clause, with its distinct words of three letters and more.
+
+    With a ``vocabulary``, only its words count. Clauses without words are left out.
+    """
+    def clause_words(clause: Column) -> Column:
+        found = F.regexp_extract_all(F.lower(clause), F.lit(f"({LETTERS})"), 1)
+        return F.array_sort(F.array_distinct(F.filter(found, lambda w: F.length(w) >= 3 if vocabulary is None else w.isin(vocabulary))))
+    # Words are found inside the explode: a filter on a plain column of them would search each clause once more.
+    clauses = F.transform(F.split("content", CLAUSE_END), lambda c: F.struct(c.alias("clause"), clause_words(c).alias("words")))
     return (distinct_messages(messages.filter("lead_id is not null and sent_at is not null")
                               .filter(normalized_sender(F.col("sender_type")).isin("lead", "prospecto")))
-            .select("tenant_id", "lead_id", "message_id", month_of(F.col("sent_at")).alias("month"),
-                    F.explode(F.split("content", CLAUSE_END)).alias("clause"))
-            .select("*", F.array_sort(F.array_distinct(words)).alias("words")).filter(F.size("words") > 0))
+            .select("tenant_id", "lead_id", "message_id", month_of(F.col("sent_at")).alias("month"), F.inline(clauses))
+            .filter(F.size("words") > 0))
 
 
 def lead_question_topics(messages: DataFrame, topics: int = 40, common: float = 0.01, seed: int = 7) -> DataFrame:
@@ -90,17 +96,19 @@ def lead_question_topics(messages: DataFrame, topics: int = 40, common: float =
     """
     spark = messages.sparkSession
     ensure_checkpoint_dir(spark)
-    said = _clauses(messages)
-    uses = said.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    # Every clause also counts for the empty word, which gives the number of clauses in the same pass.
+    uses = (_clauses(messages).select(F.explode(F.array_append("words", F.lit(""))).alias("word"))
+            .groupBy("word").agg(F.count("*").alias("n")).checkpoint())
     # At most (words per clause) / common words can be this frequent, whatever the size of the log.
-    vocabulary = [r.word for r in uses.join(F.broadcast(said.agg(F.count("*").alias("all")))).filter(F.col("n") >= common * F.col("all"))
-                  .select("word").collect()]
+    vocabulary = [r.word for r in uses.join(F.broadcast(uses.filter("word = ''").select(F.col("n").alias("all"))))
+                  .filter((F.col("word") != "") & (F.col("n") >= common * F.col("all"))).select("word").collect()]
     if not vocabulary:
         return spark.createDataFrame([], TOPIC_COLUMNS)
+    said = _clauses(messages, sorted(vocabulary))
     # A small constant part keeps vectors of words that every text has from being empty, which have no angle.
-    said = (said.withColumn("words", F.array_intersect("words", F.lit(sorted(vocabulary)))).filter(F.size("words") > 0)
-            .withColumn("base", F.lit(0.001)))
-    texts = said.groupBy("words", "base").agg(F.count("*").alias("times"), F.mode("clause", True).alias("example")).checkpoint()
+    texts = (said.groupBy("words", "clause").agg(F.count("*").alias("n"))
+             .groupBy("words").agg(F.sum("n").alias("times"), F.min_by("clause", F.struct(-F.col("n"), "clause")).alias("example"))
+             .withColumn("base", F.lit(0.001)).checkpoint())
     model = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="hashed", numFeatures=1 << 14, binary=True), IDF(inputCol="hashed", outputCol="rarity"),
         VectorAssembler(inputCols=["rarity", "base"], outputCol="features"),
@@ -117,7 +125,8 @@ def lead_question_topics(messages: DataFrame, topics: int = 40, common: float =
              .join(typical, "topic")
              .select("topic", F.array_join("top.word", " ").alias("words"), F.btrim("example").alias("example"),
                      (F.col("top")[0]["n"] / F.col("clauses")).alias("cohesion")))
-    return (model.transform(said)
+    # Clauses with the same words have the same topic.
+    return (said.join(broadcast_if_small(learnt.select("words", "topic"), 100_000), "words")
             .groupBy("tenant_id", "month", "topic", "lead_id").agg(F.count_distinct("message_id").alias("n"))
             .groupBy("tenant_id", "month", "topic").agg(F.sum("n").alias("messages"), F.count("*").alias("leads"))
             .join(about, "topic")

@@ -59,6 +59,15 @@ def test_topics_find_groups_of_questions(spark):
     assert chat_texts.lead_question_topics(messages.filter("message_id = 1")).count() == 1
 
 
+def test_each_clause_is_searched_for_words_once(spark, capsys):
+    messages = spark.createDataFrame([(1, 1, 8, "Hola, ¿qué precio? El precio de la 12", "lead", None, at(1), None)], MESSAGES)
+    clauses = chat_texts._clauses(messages)
+    clauses.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert [r.words for r in clauses.collect()] == [["hola"], ["precio", "qué"], ["precio"]]
+    assert [r.words for r in chat_texts._clauses(messages, ["precio"]).collect()] == [["precio"], ["precio"]]
+
+
 def test_latest_channel_before_a_booking(spark):
     said = [(1, 1, "web", 1, 5), (2, 1, " Ads ", 2, 5), (3, 1, "referral", 3, 5), (4, 1, "late", 3, 9), (5, 1, " ", 3, 6), (6, 2, "web", 4, 1), (7, 3, "web", 1, 1)]
     messages = spark.createDataFrame([(i, lead, 8, "x", "lead", origin, at(day, hour), None) for i, lead, origin, day, hour in said], MESSAGES)
