@@ -2,9 +2,9 @@
 
 A single lead may hold a large share of the chat log (internal test leads do),
 so no operator here sorts a lead's whole history in one task. Timelines are
-cut into hour buckets: ordered work runs in windows over one lead-hour, and
-only bucket summaries (a few thousand rows per lead and year) are ordered per
-lead. Counting operators deduplicate by ``message_id`` first, which shuffles on
+cut into buckets of an hour, or of a session's gap: ordered work runs at most
+within a lead's bucket, and only bucket summaries (some thousand rows per lead
+and year) are ordered per lead. Counting operators deduplicate by ``message_id`` first, which shuffles on
 a key that cannot be skewed, and then aggregate with map-side combining.
 """
 
